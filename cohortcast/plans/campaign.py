@@ -27,12 +27,16 @@ class Campaign:
 
     ``cohorts`` is any ``(user_id, cohort_id)`` table with one row per user;
     when omitted, ``rule_cohorts`` stands in for the learned model.
+    ``targets`` may supply a stored ``(cohort_id, artist_id, plays)`` targets
+    table from an earlier stage instead of recomputing it.
     """
 
     def __init__(self, inputs: CampaignInputs, cohorts: DataFrame | None = None,
-                 n_cohorts: int = coh.DEFAULT_COHORTS, top_n: int = ev.TOP_N):
+                 n_cohorts: int = coh.DEFAULT_COHORTS, top_n: int = ev.TOP_N,
+                 targets: DataFrame | None = None):
         self.inputs = inputs
         self._cohorts = cohorts
+        self._targets = targets
         self.n_cohorts = n_cohorts
         self.top_n = top_n
 
@@ -83,6 +87,8 @@ class Campaign:
 
     @cached_property
     def targets(self) -> DataFrame:
+        if self._targets is not None:
+            return self._targets.select("cohort_id", "artist_id", "plays")
         return tg.cohort_targets(self.compat_affinity)
 
     # -- notifications
