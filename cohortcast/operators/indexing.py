@@ -17,11 +17,12 @@ Ids are never hashed, so two users never share an index.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortcast.session import materialize
+from cohortcast.session import fix_layout
 
 _PID = "__pid"
 _POS = "__pos"
@@ -36,7 +37,11 @@ def dense_index(df: DataFrame, order: list[Column], index_col: str,
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    # The range partitioner samples its input in a job of its own; keep the
+    # input so the sampling and the checkpoint do not both recompute it.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = fix_layout(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    df.unpersist()
     # Row position inside its partition: monotonically_increasing_id keeps the
     # partition index in its upper 31 bits and the record number below.
     positioned = ranged.select(

@@ -2,9 +2,9 @@
 
 ``Campaign`` wires the operators together once, so every report of a run is
 computed from the same cohort table, the same play counts and the same pairs.
-Attributes are lazy ``DataFrame`` plans; nothing runs until a report is
-written or collected.  ``persist_core()`` keeps the relations every report
-reuses (play counts and cohorts) so a multi-report run scans the log once.
+Play counts (and rule cohorts) are checkpointed when first used, since every
+later relation reads them; the other attributes are lazy ``DataFrame`` plans
+that run only when a report is written or collected.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from cohortcast.operators import evaluation as ev
 from cohortcast.operators import plays as pl
 from cohortcast.operators import songs as sg
 from cohortcast.operators import targeting as tg
+from cohortcast.session import materialize
 from cohortcast.sources.readers import CampaignInputs
 
 
@@ -47,7 +48,9 @@ class Campaign:
 
     @cached_property
     def play_counts(self) -> DataFrame:
-        return pl.play_counts(self.inputs.plays)
+        """Checkpointed once: every cohort, artist and recipient relation
+        starts from it, so the log is scanned and aggregated a single time."""
+        return materialize(pl.play_counts(self.inputs.plays))
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -64,11 +67,11 @@ class Campaign:
     def cohorts(self) -> DataFrame:
         if self._cohorts is not None:
             return self._cohorts.select("user_id", "cohort_id")
-        return coh.rule_cohorts(self.play_counts, self.pairs, self.n_cohorts)
+        return materialize(coh.rule_cohorts(self.play_counts, self.pairs, self.n_cohorts))
 
     def persist_core(self) -> "Campaign":
-        """Keep play counts and cohorts for reuse across reports."""
-        self.play_counts.persist(StorageLevel.MEMORY_AND_DISK)
+        """Keep the cohort table in memory for reuse across reports (play
+        counts are already checkpointed)."""
         self.cohorts.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 

@@ -25,7 +25,7 @@ from cohortcast.operators import plays as pl
 from cohortcast.plans import reports
 from cohortcast.plans.campaign import Campaign
 from cohortcast.plans.models import learn_cohorts, write_cohort_table
-from cohortcast.session import new_work_dir
+from cohortcast.session import materialize, new_work_dir
 from cohortcast.sources import fs
 from cohortcast.sources import sinks
 from cohortcast.sources.readers import (CampaignInputs, read_inputs, read_play_log,
@@ -81,7 +81,8 @@ def cohort_table(inputs: CampaignInputs, out_dir: str, implicit: bool,
     path = f"{out_dir.rstrip('/')}/{COHORTS_DIR}"
     if fs.committed(spark, path):
         return spark.read.parquet(path)
-    learned = learn_cohorts(pl.play_counts(inputs.plays), implicit=implicit, k=k, seed=seed)
+    learned = learn_cohorts(materialize(pl.play_counts(inputs.plays)), implicit=implicit,
+                            k=k, seed=seed)
     return write_cohort_table(learned.cohorts, path)
 
 

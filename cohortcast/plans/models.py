@@ -61,7 +61,8 @@ def learn_cohorts(counts: DataFrame, implicit: bool = False, k: int = fx.KMEANS_
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pl.play_counts(read_play_log(spark, table_path(data_dir, "play_log"), "parquet"))
+    return materialize(pl.play_counts(
+        read_play_log(spark, table_path(data_dir, "play_log"), "parquet")))
 
 
 def write_cohort_table(cohorts: DataFrame, path: str) -> DataFrame:

@@ -66,11 +66,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint root and
+    return the table read back.
 
-    The result's partitions and row order are fixed, so deterministic
-    follow-up passes (counts, offsets, model fits) see the same data.
+    Later passes scan the stored columns (with pruning, pushdown and size
+    statistics) instead of recomputing the lineage, and a lost executor
+    costs a re-read rather than a recomputation from the raw inputs.
     """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def fix_layout(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint in the shared folder that keeps partitions and
+    row order exactly, for follow-up passes that depend on the layout."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
