@@ -13,8 +13,22 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators.indexing import dense_index
 from cohortcast.operators.songs import pair_weights
+from cohortcast.session import materialize
 
 DEFAULT_COHORTS = 240
+# Largest cohort-keyed table (one row per cohort) broadcast by construction.
+BROADCAST_COHORT_LIMIT = 1_000_000
+
+
+def per_cohort(df: DataFrame, cohort_bound: int | None) -> DataFrame:
+    """Hint a table with at most one row per cohort for broadcast when the
+    number of cohorts is known to be bounded (rule cohorts, k-means with a
+    given k).  Joins against the user-sized cohort table then never shuffle
+    the users.  Without a known bound the choice is left to adaptive
+    execution, which decides on measured sizes."""
+    if cohort_bound is not None and cohort_bound <= BROADCAST_COHORT_LIMIT:
+        return F.broadcast(df)
+    return df
 
 
 def top_by(df: DataFrame, group: str, value: str, tie: str, keep: str | None = None) -> DataFrame:
@@ -51,7 +65,9 @@ def rule_cohorts(counts: DataFrame, pairs: DataFrame,
     from 0; a user's cohort is their favourite's number modulo ``n_cohorts``,
     and 0 for users without a catalogued play.
     """
-    fav = favourite_artists(counts, pairs)
+    # Read twice (numbering and the final join), so written once.
+    fav = materialize(favourite_artists(counts, pairs).select("user_id", "artist_id"),
+                      "favourites")
     ranked = dense_index(fav.select("artist_id").distinct(), [F.asc("artist_id")], "rank")
     users = counts.select("user_id").distinct()
     cohort = F.coalesce(F.pmod(F.col("rank"), F.lit(n_cohorts)), F.lit(0)).cast("int")
@@ -61,10 +77,11 @@ def rule_cohorts(counts: DataFrame, pairs: DataFrame,
 
 
 def cohort_sizes(cohorts: DataFrame, counts: DataFrame | None = None,
-                 pairs: DataFrame | None = None) -> DataFrame:
+                 pairs: DataFrame | None = None, cohort_bound: int | None = None) -> DataFrame:
     """``(cohort_id, members)``, plus ``catalogued_members`` - members with at
     least one valid play of a song that has a pair - when plays are given."""
-    sizes = cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("members"))
+    sizes = per_cohort(cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("members")),
+                       cohort_bound)
     if counts is None or pairs is None:
         return sizes
     songs = pairs.select("song_id").distinct()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cohortcast.functions.numeric import ratio
+from cohortcast.operators.cohorts import cohort_sizes
 from cohortcast.operators.songs import pair_weights
 from cohortcast.operators.targeting import complete_notification_artists
 
@@ -60,11 +61,12 @@ def _with_cohort(clicks: DataFrame, cohorts: DataFrame, how: str = "inner") -> D
 
 # ---------------------------------------------------------------- compat --
 
-def notification_send_counts(routes: DataFrame, cohorts: DataFrame) -> DataFrame:
+def notification_send_counts(routes: DataFrame, cohorts: DataFrame,
+                             cohort_bound: int | None = None) -> DataFrame:
     """``(notification_id, sent)``: audience rows per valid notification, as the
     job counts them - each routed cohort's members, plus one for a null route
     (or a cohort without members)."""
-    sizes = cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("members"))
+    sizes = cohort_sizes(cohorts, cohort_bound=cohort_bound)
     return (routes.join(sizes, "cohort_id", "left")
             .groupBy("notification_id")
             .agg(F.sum(F.coalesce("members", F.lit(1))).cast("long").alias("sent")))
@@ -92,21 +94,22 @@ def notification_ctr(sends: DataFrame, click_counts: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ documented --
 
 def notification_ctr_documented(reach: DataFrame, cohorts: DataFrame,
-                                clicks: DataFrame) -> DataFrame:
+                                clicks: DataFrame, cohort_bound: int | None = None) -> DataFrame:
     """``(notification_id, sent, clicked, ctr)`` per notification with an
     audience: distinct users reached, distinct of them who clicked (0 when
     none).  ``clicks`` are ``valid_clicks_documented`` rows."""
-    per_cohort = cohort_ctr(reach, cohorts, clicks)
+    per_cohort = cohort_ctr(reach, cohorts, clicks, cohort_bound)
     return (per_cohort.groupBy("notification_id")
             .agg(F.sum("sent").alias("sent"), F.sum("clicked").alias("clicked"))
             .select("notification_id", "sent", "clicked",
                     ratio(F.col("clicked"), F.col("sent")).alias("ctr")))
 
 
-def cohort_ctr(reach: DataFrame, cohorts: DataFrame, clicks: DataFrame) -> DataFrame:
+def cohort_ctr(reach: DataFrame, cohorts: DataFrame, clicks: DataFrame,
+               cohort_bound: int | None = None) -> DataFrame:
     """``(notification_id, cohort_id, sent, clicked, ctr)`` for each cohort a
     notification reaches: its members, and those of them who clicked."""
-    sizes = cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("sent"))
+    sizes = cohort_sizes(cohorts, cohort_bound=cohort_bound).withColumnRenamed("members", "sent")
     clickers = (_with_cohort(clicks.select("notification_id", "user_id").distinct(), cohorts)
                 .join(reach.select("notification_id", "cohort_id"),
                       ["notification_id", "cohort_id"], "left_semi")

@@ -5,15 +5,17 @@ prepares their inputs and turns their outputs back into plain tables.  Vectors
 are ``array<float>`` / ``array<double>`` columns outside the ML stages so the
 rest of the pipeline stays in ordinary Spark SQL expressions.
 
-Model fitting makes several passes over its input, so inputs are checkpointed
-first: every pass then sees the same rows in the same partitions, and a lost
-executor recomputes from the checkpoint rather than from the raw log.
+Model fitting makes several passes over its input, so inputs are written to
+the shared folder first: every pass then reads the same stored rows, and a
+lost executor re-reads them rather than recomputing from the raw log.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -22,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StructField,
                                StructType)
 
-from cohortcast.functions.numeric import squared_distance
-from cohortcast.session import materialize
+from cohortcast.session import checkpoint_root, materialize
 
 # Settings of the original cohort model.
 ALS_RANK = 10
@@ -47,9 +48,12 @@ def fit_als(triples: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_ITERAT
     treats every rated pair as a preference of 1 with confidence
     ``1 + alpha * play_count`` and unrated pairs as preference 0.
     """
+    # Factor blocks are checkpointed every other iteration in the shared
+    # folder, so a lost executor replays at most two iterations.
+    checkpoint_root(triples.sparkSession)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, implicitPrefs=implicit,
               alpha=alpha, seed=seed, userCol="user_index", itemCol="song_index",
-              ratingCol="rating", nonnegative=False)
+              ratingCol="rating", nonnegative=False, checkpointInterval=2)
     if blocks:
         als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     ratings = materialize(triples.select("user_index", "song_index",
@@ -125,22 +129,38 @@ def nearest_centre(points: DataFrame, vector: str, centres: DataFrame,
     ``distance`` (Euclidean) to every point; points are dropped only when
     there is no centre at all.
 
-    The centres - a table bounded by the number of clusters - are packed into
-    one array by a scalar subquery that runs once; each point then scans
-    that array.  There is no join, so the points are never shuffled.
+    The centres - a table bounded by the number of clusters - are collected
+    once and shipped with the task; each Arrow batch of points is scored
+    against them with numpy, one centre at a time, so memory stays at one
+    batch of vectors whatever the number of centres.  Distances are exact
+    differences in double precision, not the norm expansion, so near ties are
+    resolved the same way a direct computation would.
     """
-    packed = centres.select(F.array_sort(F.collect_list(F.struct(
-        F.col(centre_id).alias("id"),
-        F.transform(centre_vector, lambda x: x.cast("double")).alias("v")))).alias("cs"))
-    with_centres = points.withColumn("__centres", packed.scalar())
-    candidates = F.transform("__centres", lambda c: F.struct(
-        squared_distance(F.col(vector), c["v"]).alias("d2"), c["id"].alias("id")))
-    best = with_centres.withColumn("__best", F.array_min(candidates)).where(
-        F.col("__best").isNotNull())
-    return best.select(
-        *[c for c in points.columns],
-        F.col("__best.id").alias(centre_id),
-        F.sqrt(F.col("__best.d2")).alias("distance"))
+    rows = sorted(centres.select(centre_id, centre_vector).collect(), key=lambda r: r[0])
+    id_type = centres.schema[centre_id].dataType
+    schema = StructType(list(points.schema.fields) + [
+        StructField(centre_id, id_type, True), StructField("distance", DoubleType(), True)])
+    if not rows:
+        return points.sparkSession.createDataFrame([], schema)
+    ids = np.array([r[0] for r in rows])
+    matrix = np.array([[float(x) for x in r[1]] for r in rows], dtype=np.float64)
+
+    def score(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(**{centre_id: ids[:0], "distance": np.empty(0)})
+                continue
+            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[vector]])
+            best = np.full(len(pdf), np.inf)
+            arg = np.zeros(len(pdf), dtype=np.int64)
+            for j in range(len(matrix)):
+                d2 = ((x - matrix[j]) ** 2).sum(axis=1)
+                closer = d2 < best
+                best = np.where(closer, d2, best)
+                arg = np.where(closer, j, arg)
+            yield pdf.assign(**{centre_id: ids[arg], "distance": np.sqrt(best)})
+
+    return points.mapInPandas(score, schema)
 
 
 def fit_kmeans(vectors: DataFrame, column: str, k: int = KMEANS_K, seed: int = KMEANS_SEED,

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.operators.cohorts import top_by
+from cohortcast.operators.cohorts import per_cohort, top_by
 from cohortcast.operators.songs import pair_weights
 
 AUDIENCE_SALT = 32
@@ -55,10 +55,12 @@ def cohort_targets(affinity: DataFrame) -> DataFrame:
         "cohort_id", "artist_id", "plays")
 
 
-def merged_artist_audiences(tops: DataFrame, cohorts: DataFrame) -> DataFrame:
+def merged_artist_audiences(tops: DataFrame, cohorts: DataFrame,
+                            cohort_bound: int | None = None) -> DataFrame:
     """``(artist_id, cohorts, users)``: all cohorts sharing a top artist merged
     into one audience, sized by their members."""
-    sizes = cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("members"))
+    sizes = per_cohort(cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("members")),
+                       cohort_bound)
     return (tops.join(sizes, "cohort_id", "left")
             .groupBy("artist_id")
             .agg(F.count(F.lit(1)).alias("cohorts"),

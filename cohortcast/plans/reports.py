@@ -136,7 +136,7 @@ def rule_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     c = campaign(spark, data_dir)
-    return coh.cohort_sizes(c.cohorts, c.play_counts, c.pairs)
+    return coh.cohort_sizes(c.cohorts, c.play_counts, c.pairs, c.cohort_bound)
 
 
 def cohort_artist_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def cohort_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_artist_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     c = campaign(spark, data_dir)
-    return tg.merged_artist_audiences(c.tops, c.cohorts)
+    return tg.merged_artist_audiences(c.tops, c.cohorts, c.cohort_bound)
 
 
 def membership_report(spark: SparkSession, data_dir: str) -> DataFrame:
