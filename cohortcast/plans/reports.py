@@ -15,6 +15,7 @@ report returns; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortcast.operators import cohorts as coh
 from cohortcast.operators import evaluation as ev
@@ -221,6 +222,26 @@ def pooled_top_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.pooled_top_ctr(campaign(spark, data_dir).top_documented)
 
 
+def mean_top_ctr_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figure of the job's own report: the plain mean CTR of its
+    top five, repeated clicks counted."""
+    return ev.mean_top_ctr(campaign(spark, data_dir).top)
+
+
+def ctr_readings_compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both readings of every valid notification side by side, to show where
+    the job's counting (click rows, phantom sends, one cohort per artist)
+    moves a notification's numbers."""
+    c = campaign(spark, data_dir)
+    compat = c.ctr.select("notification_id", F.col("sent").alias("compat_sent"),
+                          F.col("clicked").alias("compat_clicked"),
+                          F.col("ctr").alias("compat_ctr"))
+    documented = c.ctr_documented.select(
+        "notification_id", F.col("sent").alias("documented_sent"),
+        F.col("clicked").alias("documented_clicked"), F.col("ctr").alias("documented_ctr"))
+    return compat.join(documented, "notification_id", "left")
+
+
 def cohort_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign(spark, data_dir).cohort_ctr
 
@@ -324,6 +345,13 @@ POOLED_TOP_CTR_SQL = _with(_CTR, """
 SELECT CAST(SUM(sent) AS BIGINT) AS sent, CAST(SUM(clicked) AS BIGINT) AS clicked,
        CASE WHEN SUM(sent) > 0 THEN CAST(SUM(clicked) AS DOUBLE) / SUM(sent) END AS ctr
 FROM doc_top""")
+MEAN_TOP_CTR_COMPAT_SQL = _with(_CTR, """
+SELECT COUNT(ctr) AS notifications, AVG(ctr) AS mean_ctr FROM compat_top""")
+CTR_READINGS_COMPARED_SQL = _with(_CTR, """
+SELECT c.notification_id, c.sent AS compat_sent, c.clicked AS compat_clicked,
+       c.ctr AS compat_ctr, d.sent AS documented_sent, d.clicked AS documented_clicked,
+       d.ctr AS documented_ctr
+FROM compat_ctr c LEFT JOIN doc_ctr d ON c.notification_id = d.notification_id""")
 COHORT_CTR_SQL = _with(_CTR, """
 SELECT notification_id, cohort_id, sent, clicked, CAST(clicked AS DOUBLE) / sent AS ctr
 FROM doc_cohort_ctr""")
