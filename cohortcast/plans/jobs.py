@@ -189,6 +189,25 @@ def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_campaign(inputs, out, mode="compat", save_mode="overwrite")
 
 
+# ------------------------------------------------------------ validation
+
+def quarantine_plays(plays: DataFrame, rejected_dir: str, valid_dir: str | None = None,
+                     save_mode: str = "errorifexists") -> DataFrame:
+    """Write the play rows validation drops, with their reason, to their own
+    table (and, when asked, the valid plays to another), and return the
+    rejected rows as written."""
+    pl.rejected_plays(plays).write.mode(save_mode).parquet(rejected_dir)
+    if valid_dir is not None:
+        pl.valid_plays(plays).write.mode(save_mode).parquet(valid_dir)
+    return plays.sparkSession.read.parquet(rejected_dir)
+
+
+def rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's rejected play rows, quarantined in a table of their own."""
+    plays = read_play_log(spark, table_path(data_dir, "play_log"), "parquet")
+    return quarantine_plays(plays, new_work_dir(spark, "rejected_plays"))
+
+
 # ----------------------------------------------------- stored play counts
 
 LOG_DIR = "_log"

@@ -41,7 +41,8 @@ def read_play_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play rows that validation drops, with the reason."""
+    """Play rows that validation drops, with the reason (computed, not
+    written; ``jobs.rejected_plays`` quarantines them in a table)."""
     return pl.rejected_plays(read_play_log(spark, table_path(data_dir, "play_log"), "parquet"))
 
 

@@ -144,3 +144,15 @@ def test_merge_is_idempotent_and_order_free(spark):
     name, counts = batches[0]
     assert not jobs.merge_batch(spark, store, name, counts)
     assert sorted(tuple(r) for r in jobs.read_store(spark, store).collect()) == expected
+
+
+def test_quarantine_splits_the_input_bag(spark):
+    plays = readers.read_play_log(
+        spark, readers.table_path(data_dir("odd"), "play_log"), "parquet")
+    folder = scratch()
+    rejected = jobs.quarantine_plays(plays, os.path.join(folder, "rejected"),
+                                     os.path.join(folder, "valid"))
+    valid = spark.read.parquet(os.path.join(folder, "valid"))
+    assert rejected.where("user_id IS NOT NULL AND song_id IS NOT NULL").count() == 0
+    back = valid.unionByName(rejected.drop("reason"))
+    assert sorted(map(nulls_last, back.collect())) == sorted(map(nulls_last, plays.collect()))
