@@ -33,17 +33,31 @@ def campaign(spark: SparkSession, data_dir: str) -> Campaign:
     return Campaign(read_table_inputs(spark, data_dir))
 
 
+def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_play_log(spark, table_path(data_dir, "play_log"), "parquet")
+
+
+def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play counts as a lazy plan, for reports that read them once; a
+    ``Campaign`` stores them because its relations read them many times."""
+    return pl.play_counts(_plays(spark, data_dir))
+
+
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.song_artist_pairs(read_table_inputs(spark, data_dir).song_lines)
+
+
 # ------------------------------------------------------------------ reading
 
 def read_play_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable plays: every row naming a user and a song, values unchanged."""
-    return pl.valid_plays(read_play_log(spark, table_path(data_dir, "play_log"), "parquet"))
+    return pl.valid_plays(_plays(spark, data_dir))
 
 
 def rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play rows that validation drops, with the reason (computed, not
     written; ``jobs.rejected_plays`` quarantines them in a table)."""
-    return pl.rejected_plays(read_play_log(spark, table_path(data_dir, "play_log"), "parquet"))
+    return pl.rejected_plays(_plays(spark, data_dir))
 
 
 def read_notification_artists_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +90,7 @@ def parse_song_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_artist_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign(spark, data_dir).pairs
+    return _pairs(spark, data_dir)
 
 
 def song_metadata_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,15 +100,15 @@ def song_metadata_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- plays
 
 def play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign(spark, data_dir).play_counts
+    return _counts(spark, data_dir)
 
 
 def user_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ix.user_index(campaign(spark, data_dir).play_counts)
+    return ix.user_index(_counts(spark, data_dir))
 
 
 def song_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ix.song_index(campaign(spark, data_dir).play_counts)
+    return ix.song_index(_counts(spark, data_dir))
 
 
 def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,31 +117,28 @@ def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = campaign(spark, data_dir)
-    return pf.user_listening_profile(c.play_counts, c.pairs)
+    return pf.user_listening_profile(_counts(spark, data_dir), _pairs(spark, data_dir))
 
 
 def artist_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = campaign(spark, data_dir)
-    return pf.artist_play_counts(c.play_counts, c.pairs)
+    return pf.artist_play_counts(_counts(spark, data_dir), _pairs(spark, data_dir))
 
 
 def song_listener_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pl.song_listener_counts(campaign(spark, data_dir).play_counts)
+    return pl.song_listener_counts(_counts(spark, data_dir))
 
 
 def uncatalogued_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = campaign(spark, data_dir)
-    return pf.uncatalogued_song_plays(c.play_counts, c.inputs.song_lines)
+    lines = read_table_inputs(spark, data_dir).song_lines
+    return pf.uncatalogued_song_plays(_counts(spark, data_dir), lines)
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = campaign(spark, data_dir)
-    return pf.approx_artist_listeners(c.play_counts, c.pairs)
+    return pf.approx_artist_listeners(_counts(spark, data_dir), _pairs(spark, data_dir))
 
 
 def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pl.approx_song_listeners(campaign(spark, data_dir).play_counts)
+    return pl.approx_song_listeners(_counts(spark, data_dir))
 
 
 # ----------------------------------------------------------------- cohorts

@@ -17,6 +17,7 @@ the counts are totals over the whole stream rather than per time window.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,21 +43,25 @@ def read_stream(spark: SparkSession, location: str, schema: StructType, fmt: str
     return reader.parquet(location)
 
 
-def run_to_sink(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
-                output_mode: str, timeout_s: float | None = None) -> None:
-    """Process everything available, writing micro-batch ``i`` to
-    ``<sink>/batch=i`` (replaced if replayed), then stop."""
+def start_to_sink(stream: DataFrame, sink_dir: str, checkpoint_dir: str, output_mode: str,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Start the query, writing micro-batch ``i`` to ``<sink>/batch=i``
+    (replaced if replayed).  With ``processing_time`` (e.g. ``"1 minute"``) it
+    keeps running; without, it drains what is available and stops."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH}={batch_id}")
 
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    if timeout_s is None:
-        query.awaitTermination()
-    else:
-        query.awaitTermination(timeout_s)
-        query.stop()
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint_dir))
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    return writer.trigger(availableNow=True).start()
+
+
+def run_to_sink(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
+                output_mode: str) -> None:
+    """Process everything available, then stop."""
+    start_to_sink(stream, sink_dir, checkpoint_dir, output_mode).awaitTermination()
 
 
 def latest_totals(spark: SparkSession, sink_dir: str, keys: list[str], value: str,
