@@ -6,11 +6,12 @@ ids in one task.  Instead the ids are range-partitioned by the sort key and
 each row's index is its position inside its range plus the number of rows in
 all earlier ranges:
 
-1. range-partition and sort within partitions, then checkpoint, so the layout
-   is fixed for the two passes that follow;
-2. count rows per partition (one small row per partition);
-3. add each partition's offset (a broadcast of at most one row per partition)
-   to the row's position within its partition.
+1. range-partition, sort within partitions and write the ranges as a Parquet
+   table in the shared folder: range ``i`` becomes file ``part-<i>``, rows in
+   sort order;
+2. count rows per file (one small row per range);
+3. add each range's offset (a broadcast of at most one row per range) to the
+   row's position inside its file (Parquet's row index).
 
 Ids are never hashed, so two users never share an index.
 """
@@ -22,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortcast.session import fix_layout
+from cohortcast.session import new_work_dir
 
-_PID = "__pid"
+_PID = "__range"
 _POS = "__pos"
 
 
@@ -37,25 +38,29 @@ def dense_index(df: DataFrame, order: list[Column], index_col: str,
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_work_dir(spark, "ranges")
     # The range partitioner samples its input in a job of its own; keep the
-    # input so the sampling and the checkpoint do not both recompute it.
+    # input so the sampling and the write do not both recompute it.
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = fix_layout(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    # One file per range (never split by a row cap), so a row's position in
+    # its file is its position in its range.
+    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .write.option("maxRecordsPerFile", 0).parquet(path))
     df.unpersist()
-    # Row position inside its partition: monotonically_increasing_id keeps the
-    # partition index in its upper 31 bits and the record number below.
-    positioned = ranged.select(
+    stored = spark.read.parquet(path)
+    # Each writer task names its file after its partition: part-<range>-...
+    positioned = stored.select(
         "*",
-        F.spark_partition_id().alias(_PID),
-        (F.monotonically_increasing_id()
-         - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(_POS))
+        F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1)
+        .cast("int").alias(_PID),
+        F.col("_metadata.row_index").alias(_POS))
     sizes = positioned.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per partition: a running sum over at most n rows.
+    # One row per range: a running sum over at most n rows.
     offsets = sizes.select(
         _PID,
-        (F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)))
+        F.coalesce(F.sum("__n").over(
+            Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("__offset"))
-    offsets = offsets.select(_PID, F.coalesce("__offset", F.lit(0)).alias("__offset"))
     return (positioned.join(F.broadcast(offsets), _PID)
             .withColumn(index_col, (F.col("__offset") + F.col(_POS)).cast("int"))
             .drop(_PID, _POS, "__offset"))

@@ -77,10 +77,3 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def fix_layout(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the shared folder that keeps partitions and
-    row order exactly, for follow-up passes that depend on the layout."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
