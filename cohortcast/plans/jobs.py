@@ -215,6 +215,7 @@ NULL_BATCH = "__null__"
 
 
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Versions of the store that have a commit record, oldest first."""
     names = fs.list_names(spark, f"{table_dir}/{LOG_DIR}")
     return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 

@@ -52,6 +52,8 @@ def scale_factors(factors: DataFrame, rank: int = fx.ALS_RANK) -> DataFrame:
 def learn_cohorts(counts: DataFrame, implicit: bool = False, k: int = fx.KMEANS_K,
                   seed: int = fx.KMEANS_SEED, als_seed: int = 1,
                   rank: int = fx.ALS_RANK) -> LearnedCohorts:
+    """The whole cohort model from play counts: ALS factors (explicit or
+    implicit feedback), z-scores, k-means centres and each user's cohort."""
     factors = learn_factors(counts, implicit=implicit, seed=als_seed, rank=rank)
     scaled = scale_factors(factors, rank)
     model = fx.fit_kmeans(scaled, "scaled", k=k, seed=seed)
@@ -61,6 +63,8 @@ def learn_cohorts(counts: DataFrame, implicit: bool = False, k: int = fx.KMEANS_
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play counts of the folder, stored once: indexing and the rating
+    triples all read them."""
     return materialize(pl.play_counts(
         read_play_log(spark, table_path(data_dir, "play_log"), "parquet")))
 
@@ -85,10 +89,14 @@ def als_implicit_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit-feedback taste vectors z-scored per dimension, the clustering
+    input."""
     return scale_factors(als_user_factors(spark, data_dir))
 
 
 def kmeans_user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listener's learned cohort (k-means, k 240, seed 1, on z-scored
+    explicit-feedback vectors)."""
     return learn_cohorts(_counts(spark, data_dir)).cohorts
 
 
@@ -134,6 +142,7 @@ def build_user_cohorts_implicit(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------- embeddings
 
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored vectors of the folder: id and embedding."""
     return spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
 
 

@@ -30,10 +30,12 @@ from cohortcast.sources.readers import (read_clicks, read_notification_artists,
 
 
 def campaign(spark: SparkSession, data_dir: str) -> Campaign:
+    """One campaign over the folder's tables, with rule cohorts."""
     return Campaign(read_table_inputs(spark, data_dir))
 
 
 def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw play log of the folder."""
     return read_play_log(spark, table_path(data_dir, "play_log"), "parquet")
 
 
@@ -44,6 +46,7 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song-artist pairs (documented reading) of the folder's metadata."""
     return sg.song_artist_pairs(read_table_inputs(spark, data_dir).song_lines)
 
 
@@ -72,82 +75,110 @@ def read_notification_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_notification_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notification ids with at least one row naming an artist; clicks on
+    any other id are ignored."""
     return ev.valid_notification_ids(campaign(spark, data_dir).inputs.notification_artists)
 
 
 def valid_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks on valid notifications with no null field, as the job keeps
+    them (a missing date drops the click)."""
     return campaign(spark, data_dir).valid_clicks
 
 
 def valid_clicks_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks naming a user on a valid notification; a missing date keeps
+    the click."""
     return campaign(spark, data_dir).valid_clicks_documented
 
 
 # ---------------------------------------------------------------- metadata
 
 def parse_song_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata lines as (song, artist list) records, the job's split rules."""
     return sg.parse_song_lines(campaign(spark, data_dir).inputs.song_lines)
 
 
 def song_artist_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per song and credited non-empty artist field."""
     return _pairs(spark, data_dir)
 
 
 def song_metadata_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of malformed or suspicious metadata lines by kind, for data
+    quality review."""
     return sg.song_metadata_issues(campaign(spark, data_dir).inputs.song_lines)
 
 
 # ------------------------------------------------------------------- plays
 
 def play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per (user, song): the rating the taste model learns from."""
     return _counts(spark, data_dir)
 
 
 def user_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users numbered densely, most distinct songs first: the factorisation's
+    user ids."""
     return ix.user_index(_counts(spark, data_dir))
 
 
 def song_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs numbered densely, most listeners first: the factorisation's song
+    ids."""
     return ix.song_index(_counts(spark, data_dir))
 
 
 def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sparse user x song rating matrix in index form."""
     counts = campaign(spark, data_dir).play_counts
     return ix.rating_triples(counts, ix.user_index(counts), ix.song_index(counts))
 
 
 def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listener: plays, distinct songs and distinct catalogued artists."""
     return pf.user_listening_profile(_counts(spark, data_dir), _pairs(spark, data_dir))
 
 
 def artist_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist: plays credited (duets credit every artist) and distinct
+    listeners."""
     return pf.artist_play_counts(_counts(spark, data_dir), _pairs(spark, data_dir))
 
 
 def song_listener_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song: plays and distinct listeners."""
     return pl.song_listener_counts(_counts(spark, data_dir))
 
 
 def uncatalogued_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played songs no metadata line lists, with their volume: gaps in the
+    catalogue that cohort affinity cannot see."""
     lines = read_table_inputs(spark, data_dir).song_lines
     return pf.uncatalogued_song_plays(_counts(spark, data_dir), lines)
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of each artist's listeners, cheap enough to size
+    audiences before a campaign."""
     return pf.approx_artist_listeners(_counts(spark, data_dir), _pairs(spark, data_dir))
 
 
 def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of each song's listeners."""
     return pl.approx_song_listeners(_counts(spark, data_dir))
 
 
 # ----------------------------------------------------------------- cohorts
 
 def rule_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A deterministic stand-in cohort per listener, from their favourite
+    artist, so cohort-based reports can be checked exactly."""
     return campaign(spark, data_dir).cohorts
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members per cohort, and how many of them have a catalogued play."""
     c = campaign(spark, data_dir)
     return coh.cohort_sizes(c.cohorts, c.play_counts, c.pairs, c.cohort_bound)
 
@@ -161,47 +192,63 @@ def cohort_artist_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_top_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort's most played artist."""
     return campaign(spark, data_dir).tops
 
 
 def cohort_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cohort per top artist, as the job assigns them (other cohorts
+    sharing the artist get none)."""
     return campaign(spark, data_dir).targets
 
 
 def merged_artist_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cohorts sharing a top artist merged into one audience per
+    artist, as the brief asks."""
     c = campaign(spark, data_dir)
     return tg.merged_artist_audiences(c.tops, c.cohorts, c.cohort_bound)
 
 
 def membership_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job's membership report: each targeted cohort's listeners with a
+    catalogued play, with the cohort's artist."""
     return campaign(spark, data_dir).membership
 
 
 def membership_report_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member of every cohort that has a top artist, with that artist."""
     return campaign(spark, data_dir).membership_documented
 
 
 # ------------------------------------------------------------ notifications
 
 def notification_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each notification's target cohorts as the job routes them, with one
+    null route for untargeted artists."""
     return campaign(spark, data_dir).routes
 
 
 def notification_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user each notification reaches under merged audiences, with
+    their cohort and its artist."""
     c = campaign(spark, data_dir)
     return tg.notification_audience(c.reach, c.cohorts)
 
 
 def unrouted_notification_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promoted artists that top no cohort, so their notifications reach
+    nobody through them."""
     c = campaign(spark, data_dir)
     return tg.unrouted_notification_artists(c.inputs.notification_artists, c.tops)
 
 
 def notification_send_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience rows per valid notification, as the job counts them."""
     return campaign(spark, data_dir).send_counts
 
 
 def notification_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched click rows per notification, as the job counts them."""
     return campaign(spark, data_dir).click_counts
 
 
@@ -213,6 +260,7 @@ def notification_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notification_ctr_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each notification's distinct audience that clicked it."""
     return campaign(spark, data_dir).ctr_documented
 
 
@@ -223,14 +271,18 @@ def top_notifications_by_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_notifications_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five notifications with the highest share of clicking audience."""
     return campaign(spark, data_dir).top_documented
 
 
 def mean_top_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign's headline figure: plain mean CTR of the documented top
+    five."""
     return ev.mean_top_ctr(campaign(spark, data_dir).top_documented)
 
 
 def pooled_top_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size-weighted CTR of the documented top five."""
     return ev.pooled_top_ctr(campaign(spark, data_dir).top_documented)
 
 
@@ -255,23 +307,31 @@ def ctr_readings_compared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each notification's CTR broken down by the cohorts it reached."""
     return campaign(spark, data_dir).cohort_ctr
 
 
 def clicks_outside_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks by users a notification was not routed to: a measure of how
+    much interest the targeting misses."""
     c = campaign(spark, data_dir)
     return ev.clicks_outside_audience(c.valid_clicks_documented, c.reach, c.cohorts)
 
 
 def recipients_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job's recipient report: per top-five notification, one row per
+    play of each routed member, with the artist played."""
     return campaign(spark, data_dir).recipients
 
 
 def recipients_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users each documented top-five notification was pushed to, with
+    the artist it promoted to them."""
     return campaign(spark, data_dir).recipients_documented
 
 
 def recipients_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fixed 20-row sample of the documented recipients for a quick look."""
     return ev.preview(campaign(spark, data_dir).recipients_documented)
 
 
@@ -288,6 +348,7 @@ _CTR = f"{_TARGETING},\n{ev.COMPAT_CTR_CTE},\n{ev.DOC_CTR_CTE},\n" \
 
 
 def _with(ctes: str, select: str) -> str:
+    """A statement from CTEs and a final select."""
     return f"WITH {ctes}\n{select}"
 
 

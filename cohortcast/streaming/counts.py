@@ -75,6 +75,7 @@ def latest_totals(spark: SparkSession, sink_dir: str, keys: list[str], value: st
 
 
 def appended_rows(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
+    """Every row appended by the written micro-batches."""
     try:
         return spark.read.parquet(sink_dir).drop(BATCH)
     except Exception:
@@ -91,6 +92,7 @@ def stream_play_counts(plays: DataFrame, sink_dir: str, checkpoint_dir: str) ->
 
 
 def read_play_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The current ``(user_id, song_id, play_count)`` totals of the sink."""
     return latest_totals(spark, sink_dir, ["user_id", "song_id"], "play_count",
                          "user_id string, song_id string, play_count bigint")
 
