@@ -2,8 +2,8 @@
 
 ``Campaign`` wires the operators together once, so every report of a run is
 computed from the same cohort table, the same play counts and the same pairs.
-Play counts (and rule cohorts) are checkpointed when first used, since every
-later relation reads them; the other attributes are lazy ``DataFrame`` plans
+Play counts (and rule cohorts) are written once as tables when first used,
+since every later relation reads them; the other attributes are lazy plans
 that run only when a report is written or collected.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from cohortcast.operators import cohorts as coh
@@ -51,7 +50,7 @@ class Campaign:
 
     @cached_property
     def play_counts(self) -> DataFrame:
-        """Checkpointed once: every cohort, artist and recipient relation
+        """Stored once: every cohort, artist and recipient relation
         starts from it, so the log is scanned and aggregated a single time."""
         return materialize(pl.play_counts(self.inputs.plays))
 
@@ -72,12 +71,6 @@ class Campaign:
             return self._cohorts.select("user_id", "cohort_id")
         return materialize(coh.rule_cohorts(self.play_counts, self.pairs, self.n_cohorts))
 
-    def persist_core(self) -> "Campaign":
-        """Keep the cohort table in memory for reuse across reports (play
-        counts are already checkpointed)."""
-        self.cohorts.persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
     # -- artists
     @cached_property
     def affinity(self) -> DataFrame:

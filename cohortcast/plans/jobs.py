@@ -107,7 +107,7 @@ def run_campaign(inputs: CampaignInputs, out_dir: str, mode: str = "compat",
     cohorts = cohort_table(inputs, out_dir, use_implicit, k=k, seed=seed)
     if stages == ("cohorts",):
         return None
-    c = Campaign(inputs, cohorts, max_cohorts=k).persist_core()
+    c = Campaign(inputs, cohorts, max_cohorts=k)
     if "membership" in stages:
         sinks.write_membership_report(c.report_membership(mode), out_dir, save_mode, single_file)
     top = c.report_ctr(mode).persist(StorageLevel.MEMORY_AND_DISK)

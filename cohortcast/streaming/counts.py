@@ -148,7 +148,7 @@ def stream_clickers(clicks: DataFrame, campaign: Campaign, sink_dir: str,
     reaches); each micro-batch of valid clicks is matched through the
     clicking user's cohort, then deduplicated against all earlier clicks.
     """
-    # The static sides are checkpointed: each micro-batch joins the same
+    # The static sides are stored as tables: each micro-batch joins the same
     # stored rows instead of re-deriving cohorts from the play log.
     cohorts = materialize(campaign.cohorts)
     reach = materialize(campaign.reach.select("notification_id", "cohort_id"))
