@@ -7,9 +7,9 @@ each row's index is its position inside its range plus the number of rows in
 all earlier ranges:
 
 1. range-partition, sort within partitions and write the ranges as a Parquet
-   table in the shared folder: range ``i`` becomes file ``part-<i>``, rows in
-   sort order;
-2. count rows per file (one small row per range);
+   table in the shared folder, one file per range, each row tagged with its
+   range number;
+2. count rows per range (one small row per range);
 3. add each range's offset (a broadcast of at most one row per range) to the
    row's position inside its file (Parquet's row index).
 
@@ -42,18 +42,15 @@ def dense_index(df: DataFrame, order: list[Column], index_col: str,
     # The range partitioner samples its input in a job of its own; keep the
     # input so the sampling and the write do not both recompute it.
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    # One file per range (never split by a row cap), so a row's position in
-    # its file is its position in its range.
+    # Each range is written by one task as one file (never split by a row
+    # cap), tagged with its range number, so a row's position in its file is
+    # its position in its range.
     (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .withColumn(_PID, F.spark_partition_id())
      .write.option("maxRecordsPerFile", 0).parquet(path))
     df.unpersist()
     stored = spark.read.parquet(path)
-    # Each writer task names its file after its partition: part-<range>-...
-    positioned = stored.select(
-        "*",
-        F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1)
-        .cast("int").alias(_PID),
-        F.col("_metadata.row_index").alias(_POS))
+    positioned = stored.select("*", F.col("_metadata.row_index").alias(_POS))
     sizes = positioned.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     # One row per range: a running sum over at most n rows.
     offsets = sizes.select(
