@@ -42,19 +42,30 @@ def top_by(df: DataFrame, group: str, value: str, tie: str, keep: str | None = N
             .select(group, F.col("b.keep").alias(keep), (-F.col("b.neg")).alias(value)))
 
 
-def user_artist_plays(counts: DataFrame, pairs: DataFrame) -> DataFrame:
+def user_artist_plays(counts: DataFrame, pairs: DataFrame, keep_unmatched: bool = False
+                      ) -> DataFrame:
     """``(user_id, artist_id, plays)``: matched (play, pair) rows per user and
-    artist, with repeated metadata lines counted as often as they appear."""
+    artist, with repeated metadata lines counted as often as they appear.
+    With ``keep_unmatched`` every user also gets a ``(user, null, 0)`` row,
+    so users without a catalogued play are not lost."""
     weights = pair_weights(pairs)
-    return (counts.join(weights, "song_id")
+    if not keep_unmatched:
+        return (counts.join(weights, "song_id")
+                .groupBy("user_id", "artist_id")
+                .agg(F.sum(F.col("play_count") * F.col("weight")).alias("plays")))
+    return (counts.join(weights, "song_id", "left")
             .groupBy("user_id", "artist_id")
-            .agg(F.sum(F.col("play_count") * F.col("weight")).alias("plays")))
+            .agg(F.sum(F.coalesce(F.col("play_count") * F.col("weight"), F.lit(0)))
+                 .alias("plays")))
 
 
-def favourite_artists(counts: DataFrame, pairs: DataFrame) -> DataFrame:
+def favourite_artists(counts: DataFrame, pairs: DataFrame, every_user: bool = False
+                      ) -> DataFrame:
     """``(user_id, artist_id, plays)``: each user's most played artist, ties to
-    the smallest artist id; users without a catalogued play have no row."""
-    return top_by(user_artist_plays(counts, pairs), "user_id", "plays", "artist_id")
+    the smallest artist id.  Users without a catalogued play have no row, or a
+    null artist with ``every_user`` (any real artist outranks its 0 plays)."""
+    plays = user_artist_plays(counts, pairs, keep_unmatched=every_user)
+    return top_by(plays, "user_id", "plays", "artist_id")
 
 
 def rule_cohorts(counts: DataFrame, pairs: DataFrame,
@@ -65,15 +76,13 @@ def rule_cohorts(counts: DataFrame, pairs: DataFrame,
     from 0; a user's cohort is their favourite's number modulo ``n_cohorts``,
     and 0 for users without a catalogued play.
     """
-    # Read twice (numbering and the final join), so written once.
-    fav = materialize(favourite_artists(counts, pairs).select("user_id", "artist_id"),
-                      "favourites")
-    ranked = dense_index(fav.select("artist_id").distinct(), [F.asc("artist_id")], "rank")
-    users = counts.select("user_id").distinct()
+    # One row per user, read twice (numbering and the final join), so written once.
+    fav = materialize(favourite_artists(counts, pairs, every_user=True)
+                      .select("user_id", "artist_id"), "favourites")
+    ranked = dense_index(fav.where(F.col("artist_id").isNotNull()).select("artist_id").distinct(),
+                         [F.asc("artist_id")], "rank")
     cohort = F.coalesce(F.pmod(F.col("rank"), F.lit(n_cohorts)), F.lit(0)).cast("int")
-    return (users.join(fav.select("user_id", "artist_id"), "user_id", "left")
-            .join(ranked, "artist_id", "left")
-            .select("user_id", cohort.alias("cohort_id")))
+    return fav.join(ranked, "artist_id", "left").select("user_id", cohort.alias("cohort_id"))
 
 
 def cohort_sizes(cohorts: DataFrame, counts: DataFrame | None = None,
