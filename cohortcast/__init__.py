@@ -8,10 +8,10 @@ runs on a laptop and on a cluster.
 
 Two readings of the campaign are supported wherever they differ:
 
-* ``mode="compat"`` reproduces the original batch job exactly, including its
+* ``mode="compat"`` reproduces the legacy batch job exactly, including its
   quirks (click rows rather than users, one cohort per artist, an extra send
   for untargeted artists).
-* ``mode="documented"`` follows the written brief: merged audiences per artist
+* ``mode="documented"`` follows the written specification: merged audiences per artist
   and click-through rate as distinct clicking users over users reached.
 """
 

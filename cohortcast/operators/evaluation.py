@@ -8,7 +8,7 @@ audience is ever expanded just to be counted:
 * a click matches the audience when the (notification, clicking user's
   cohort) pair is a route, because every user has exactly one cohort.
 
-``compat`` reproduces the original job: click rows (not users) are counted,
+``compat`` reproduces the legacy job: click rows (not users) are counted,
 an untargeted artist adds one phantom send, and a notification without
 matched clicks has null ``clicked`` and ``ctr``.  ``documented`` counts
 distinct users on both sides, so ``0 <= ctr <= 1``.

@@ -26,7 +26,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StructField,
 
 from cohortcast.session import checkpoint_root, materialize
 
-# Settings of the original cohort model.
+# Settings of the legacy cohort model.
 ALS_RANK = 10
 ALS_ITERATIONS = 5
 ALS_REGULARISATION = 0.01

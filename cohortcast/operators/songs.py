@@ -1,6 +1,6 @@
 """Song metadata: ragged lines to songs, song-artist pairs and quality checks.
 
-Two pair tables exist because the job and its brief read the lines
+Two pair tables exist because the legacy job and the specification read the lines
 differently (see ``cohortcast.functions.lines``):
 
 * ``compat_pairs`` - the job's reading: trailing empty fields dropped, inner

@@ -5,7 +5,7 @@ promoting an artist then reaches that artist's cohort(s):
 
 * the job's reading (``compat``) gives every artist a single cohort - the one
   playing it most - and discards other cohorts sharing that top artist;
-* the brief's reading (``documented``) merges all cohorts sharing a top artist
+* the specification's reading (``documented``) merges all cohorts sharing a top artist
   into one audience for that artist.
 
 A user belongs to exactly one cohort, so audiences are never materialised to
@@ -49,7 +49,7 @@ def cohort_top_artist(affinity: DataFrame) -> DataFrame:
 def cohort_targets(affinity: DataFrame) -> DataFrame:
     """``(cohort_id, artist_id, plays)``: one cohort per top artist - the one with
     the most plays of it, ties to the lowest cohort id.  Other cohorts sharing
-    that artist are left without a target, as in the original job."""
+    that artist are left without a target, as in the legacy job."""
     tops = cohort_top_artist(affinity)
     return top_by(tops, "artist_id", "plays", "cohort_id").select(
         "cohort_id", "artist_id", "plays")

@@ -93,8 +93,8 @@ def run_campaign(inputs: CampaignInputs, out_dir: str, mode: str = "compat",
                  single_file: bool = True) -> DataFrame | None:
     """Run the campaign job and return the ranked CTR report that was written.
 
-    ``mode="compat"`` reproduces the original job (explicit ratings, one
-    cohort per artist, click rows); ``mode="documented"`` follows the brief
+    ``mode="compat"`` reproduces the legacy job (explicit ratings, one
+    cohort per artist, click rows); ``mode="documented"`` follows the specification
     (implicit feedback, merged audiences, distinct clicking users) and also
     writes the mean top-five CTR under ``<out>/MeanCTR``.  ``implicit``
     overrides the feedback type of either mode.  ``save_mode`` applies to all
@@ -168,13 +168,13 @@ def evaluate_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole original job over the folder's tables, into a fresh folder."""
+    """The whole legacy job over the folder's tables, into a fresh folder."""
     return run_campaign(read_table_inputs(spark, data_dir), new_work_dir(spark, "campaign"),
                         mode="compat")
 
 
 def campaign_report_job_documented(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job as the brief describes it, into a fresh folder."""
+    """The whole job as the specification describes it, into a fresh folder."""
     return run_campaign(read_table_inputs(spark, data_dir), new_work_dir(spark, "campaign"),
                         mode="documented")
 

@@ -204,7 +204,7 @@ def cohort_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_artist_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cohorts sharing a top artist merged into one audience per
-    artist, as the brief asks."""
+    artist, as the specification asks."""
     c = campaign(spark, data_dir)
     return tg.merged_artist_audiences(c.tops, c.cohorts, c.cohort_bound)
 

@@ -1,4 +1,4 @@
-"""The figures the original job published, and layout independence."""
+"""A published CTR report, the specification's examples, and layout independence."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from cohortcast.sources import sinks
 from cohortcast.sources.readers import CampaignInputs
 from tests import fixtures
 
-# The original job's saved CTR report: notification, users sent to, click rows
+# The legacy job's saved CTR report: notification, users sent to, click rows
 # and the CTR it printed, in its order.
 PUBLISHED = [
     ("9661", 157, 101, "0.643312101910828"),
@@ -37,7 +37,7 @@ def test_published_ctr_report_is_reproduced_exactly(spark):
             for r in back] == PUBLISHED
 
 
-def test_brief_examples(spark):
+def test_specification_examples(spark):
     # 10 of 100 users click: 0.1; two of four: 0.5
     df = spark.createDataFrame([("a", 100, 10), ("b", 4, 2)],
                                "notification_id string, sent long, clicked long")
