@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from cohortcast.plans import reports
+from cohortcast.plans.campaign import Campaign
+from cohortcast.sources.readers import read_table_inputs
 from tests.conftest import data_dir
 
 
@@ -45,3 +47,13 @@ def test_play_scan_is_pruned_and_filtered(spark):
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(song_id)]" in plan
     counts = reports.song_listener_counts(spark, data_dir("sf0.001"))
     assert counts.columns == ["song_id", "plays", "listeners"]
+
+
+def test_per_cohort_tables_are_broadcast_only_with_a_bound(spark):
+    inputs = read_table_inputs(spark, data_dir("sf0.001"))
+    bounded = Campaign(inputs)
+    logical = bounded.membership_documented._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" in logical
+    unbounded = Campaign(inputs, cohorts=bounded.cohorts)
+    logical = unbounded.membership_documented._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" not in logical
