@@ -34,23 +34,24 @@ def local_session(app_name: str = "cohortcast", cores: str = "*",
     return builder.getOrCreate()
 
 
-def cluster_settings(input_bytes: int, executor_cores: int,
-                     target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def cluster_settings(input_bytes: int, executor_cores: int) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on a cluster
     with ``executor_cores`` cores in total.
 
-    Shuffles start with enough partitions for ~``target_partition_bytes``
-    each (adaptive execution then coalesces small ones and splits skewed
-    ones); scans read splits of the same size; streaming state lives in
-    RocksDB so large per-key state does not sit on the JVM heap.
+    Scans read 512 MB splits.  Shuffles start with about one partition per GB
+    of input - the first shuffle already follows map-side aggregation - at
+    least two per core and at most 32768, so the driver's map-output tracking
+    stays small; adaptive execution then coalesces small partitions towards
+    256 MB and splits skewed ones.  Streaming state lives in RocksDB so large
+    per-key state does not sit on the JVM heap.
     """
-    partitions = max(executor_cores * 2, -(-input_bytes // target_partition_bytes))
+    partitions = min(32768, max(executor_cores * 2, -(-input_bytes // (1 << 30))))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(512 << 20),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
