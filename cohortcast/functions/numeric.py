@@ -10,11 +10,3 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double; null when either is null or
     the denominator is zero (ANSI mode would otherwise raise)."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
-def squared_distance(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance between two equally long numeric arrays,
-    summed in double precision."""
-    diffs = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double"))
-                       * (x.cast("double") - y.cast("double")))
-    return F.aggregate(diffs, F.lit(0.0).cast("double"), lambda acc, d: acc + d)

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.lines import line_fields
 from cohortcast.operators.plays import user_song_counts
-from cohortcast.operators.songs import pair_weights
+from cohortcast.operators.songs import catalogued_songs, pair_weights
 
 
 def artist_user_plays(counts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -55,8 +54,7 @@ def user_listening_profile(counts: DataFrame, pairs: DataFrame) -> DataFrame:
 def uncatalogued_song_plays(counts: DataFrame, lines: DataFrame) -> DataFrame:
     """``(song_id, plays, listeners)`` for played songs that no metadata line
     names as its first field."""
-    catalogued = lines.select(line_fields(F.col("line"))[0].alias("song_id"))
-    return (counts.join(catalogued, "song_id", "left_anti")
+    return (counts.join(catalogued_songs(lines), "song_id", "left_anti")
             .groupBy("song_id")
             .agg(F.sum("play_count").alias("plays"), F.count(F.lit(1)).alias("listeners")))
 

@@ -106,12 +106,12 @@ def song_metadata_issues(lines: DataFrame) -> DataFrame:
     def flagged(kind: str):
         return F.sum(F.when(F.col(kind), F.col("n")).otherwise(0)).alias(kind)
 
-    totals = by_line.agg(
-        *[flagged(k) for k in ("blank", "no_artist", "empty_field", "trailing_comma", "space")],
-        F.sum(F.col("n") - 1).alias("repeated"))
+    line_kinds = ISSUE_KINDS[:5]
+    totals = by_line.agg(*[flagged(k) for k in line_kinds],
+                         F.sum(F.col("n") - 1).alias("repeated"))
     stacked = totals.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("kind"), F.col(k).cast("long").alias("lines"))
-        for k in ("blank", "no_artist", "empty_field", "trailing_comma", "space", "repeated")
+        for k in (*line_kinds, "repeated")
     ])).alias("s")).select("s.kind", "s.lines")
     return (stacked.unionByName(conflict_lines)
             .where(F.col("lines").isNotNull() & (F.col("lines") > 0)))
