@@ -137,6 +137,16 @@ def clicks_outside_audience(clicks: DataFrame, reach: DataFrame,
         F.sum("n").alias("outside_clicks"), F.count(F.lit(1)).alias("outside_users"))
 
 
+def clicks_after_plays(clicks: DataFrame, plays: DataFrame) -> DataFrame:
+    """Clicks dated after the last day of the play log (both ``yyyyMMdd``;
+    malformed dates never qualify): the clicks a cohort model learned from
+    that log has not seen.  The cut-off is one scalar computed once."""
+    day = "^[0-9]{8}$"
+    cutoff = (plays.where(F.col("play_date").rlike(day))
+              .agg(F.max("play_date").alias("cutoff")).scalar())
+    return clicks.where(F.col("click_date").rlike(day) & (F.col("click_date") > cutoff))
+
+
 # ------------------------------------------------------------- rankings --
 
 def _rank_order():

@@ -306,6 +306,15 @@ def ctr_readings_compared(spark: SparkSession, data_dir: str) -> DataFrame:
     return compat.join(documented, "notification_id", "left")
 
 
+def holdout_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each notification's audience that clicked it after the last
+    play day: the campaign scored out of sample, on clicks the cohorts could
+    not have learned from."""
+    c = campaign(spark, data_dir)
+    later = ev.clicks_after_plays(c.valid_clicks_documented, c.plays)
+    return ev.notification_ctr_documented(c.reach, c.cohorts, later, c.cohort_bound)
+
+
 def cohort_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each notification's CTR broken down by the cohorts it reached."""
     return campaign(spark, data_dir).cohort_ctr
@@ -425,6 +434,17 @@ SELECT c.notification_id, c.sent AS compat_sent, c.clicked AS compat_clicked,
        c.ctr AS compat_ctr, d.sent AS documented_sent, d.clicked AS documented_clicked,
        d.ctr AS documented_ctr
 FROM compat_ctr c LEFT JOIN doc_ctr d ON c.notification_id = d.notification_id""")
+HOLDOUT_CTR_SQL = _with(f"""{_CTR},
+later_clicks AS (
+    SELECT DISTINCT notification_id, user_id FROM valid_clicks_doc
+    WHERE regexp_matches(click_date, '^[0-9]{{8}}$')
+      AND click_date > (SELECT MAX(play_date) FROM valid_plays
+                        WHERE regexp_matches(play_date, '^[0-9]{{8}}$')))""", """
+SELECT a.notification_id, COUNT(*) AS sent, COUNT(k.user_id) AS clicked,
+       CAST(COUNT(k.user_id) AS DOUBLE) / COUNT(*) AS ctr
+FROM audience a LEFT JOIN later_clicks k
+  ON a.notification_id = k.notification_id AND a.user_id = k.user_id
+GROUP BY a.notification_id""")
 COHORT_CTR_SQL = _with(_CTR, """
 SELECT notification_id, cohort_id, sent, clicked, CAST(clicked AS DOUBLE) / sent AS ctr
 FROM doc_cohort_ctr""")

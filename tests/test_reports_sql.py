@@ -54,6 +54,7 @@ CASES = {
     "cohort_ctr": (r.cohort_ctr, r.COHORT_CTR_SQL),
     "mean_top_ctr_compat": (r.mean_top_ctr_compat, r.MEAN_TOP_CTR_COMPAT_SQL),
     "ctr_readings_compared": (r.ctr_readings_compared, r.CTR_READINGS_COMPARED_SQL),
+    "holdout_ctr": (r.holdout_ctr, r.HOLDOUT_CTR_SQL),
     "clicks_outside_audience": (r.clicks_outside_audience, r.CLICKS_OUTSIDE_AUDIENCE_SQL),
     "recipients_report": (r.recipients_report, r.RECIPIENTS_REPORT_SQL),
     "recipients_documented": (r.recipients_documented, r.RECIPIENTS_DOCUMENTED_SQL),
