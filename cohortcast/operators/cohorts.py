@@ -102,6 +102,44 @@ def cohort_sizes(cohorts: DataFrame, counts: DataFrame | None = None,
                     F.coalesce("catalogued_members", F.lit(0)).alias("catalogued_members")))
 
 
+def cohort_agreement(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One row comparing two cohort tables over their common users: ``users``,
+    the Rand index and the adjusted Rand index (1 = identical groupings up to
+    relabelling, about 0 = chance agreement).
+
+    Both indices come from the contingency table of (cohort in a, cohort in
+    b) sizes - at most one row per cohort pair - through pair counts
+    ``n * (n - 1) / 2``; pairs of users are never formed.
+    """
+    both = a.select("user_id", F.col("cohort_id").alias("a")).join(
+        b.select("user_id", F.col("cohort_id").alias("b")), "user_id")
+    cells = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+
+    def pairs(col):
+        return F.sum(col * (col - 1) / 2)
+
+    none = F.lit(None).cast("double")
+    per_a = (cells.groupBy("a").agg(F.sum("n").alias("n"))
+             .agg(none.alias("users"), none.alias("pab"), pairs(F.col("n")).alias("pa"),
+                  none.alias("pb")))
+    per_b = (cells.groupBy("b").agg(F.sum("n").alias("n"))
+             .agg(none.alias("users"), none.alias("pab"), none.alias("pa"),
+                  pairs(F.col("n")).alias("pb")))
+    totals = cells.agg(F.sum("n").cast("double").alias("users"),
+                       pairs(F.col("n")).alias("pab"), none.alias("pa"), none.alias("pb"))
+    # three one-row sums side by side
+    t = totals.unionByName(per_a).unionByName(per_b).agg(
+        *[F.max(c).alias(c) for c in ("users", "pab", "pa", "pb")])
+    all_pairs = F.col("users") * (F.col("users") - 1) / 2
+    expected = F.col("pa") * F.col("pb") / all_pairs
+    rand = (all_pairs + 2 * F.col("pab") - F.col("pa") - F.col("pb")) / all_pairs
+    adjusted = (F.col("pab") - expected) / ((F.col("pa") + F.col("pb")) / 2 - expected)
+    return t.select(F.col("users").cast("long").alias("users"),
+                    F.when(all_pairs > 0, rand).alias("rand_index"),
+                    F.when(((F.col("pa") + F.col("pb")) / 2 - expected) != 0, adjusted)
+                    .otherwise(F.when(all_pairs > 0, F.lit(1.0))).alias("adjusted_rand_index"))
+
+
 # DuckDB statements over the raw tables, stating what the functions above return.
 def rule_cohorts_cte(n_cohorts: int = DEFAULT_COHORTS) -> str:
     """CTE ``cohorts(user_id, cohort_id)``; needs ``valid_plays`` and ``doc_pairs``."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from cohortcast.operators import factors as fx
+from cohortcast.operators.cohorts import cohort_agreement
 from cohortcast.operators import indexing as ix
 from cohortcast.operators import plays as pl
 from cohortcast.session import materialize, new_work_dir
@@ -139,6 +140,16 @@ def build_user_cohorts_implicit(spark: SparkSession, data_dir: str) -> DataFrame
     return write_cohort_table(learned.cohorts, new_work_dir(spark, "cohorts"))
 
 
+def cohort_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the two feedback readings agree on who belongs together:
+    adjusted Rand index between cohorts learned from explicit ratings and
+    from implicit feedback (same k and seeds)."""
+    counts = _counts(spark, data_dir)
+    explicit = learn_cohorts(counts, implicit=False).cohorts
+    implicit = learn_cohorts(counts, implicit=True).cohorts
+    return cohort_agreement(explicit, implicit)
+
+
 # ---------------------------------------------------------------- embeddings
 
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

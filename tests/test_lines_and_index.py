@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from cohortcast.operators import indexing as ix
+from cohortcast.operators.cohorts import cohort_agreement
 from cohortcast.operators import songs as sg
 
 
@@ -66,3 +67,36 @@ def test_dense_index_is_a_bijection_across_many_partitions(spark):
     got = sorted(indexed, key=lambda r: r["i"])
     assert [r["i"] for r in got] == list(range(len(users)))
     assert [(r["user_id"], r["distinct_songs"]) for r in got] == expected
+
+
+def brute_force_rand(a: dict, b: dict):
+    users = sorted(set(a) & set(b))
+    agree = together_a = together_b = together_both = total = 0
+    for i, u in enumerate(users):
+        for v in users[i + 1:]:
+            same_a, same_b = a[u] == a[v], b[u] == b[v]
+            total += 1
+            agree += same_a == same_b
+            together_a += same_a
+            together_b += same_b
+            together_both += same_a and same_b
+    expected = together_a * together_b / total
+    adjusted = (together_both - expected) / ((together_a + together_b) / 2 - expected)
+    return agree / total, adjusted
+
+
+def test_cohort_agreement_matches_brute_force(spark):
+    rng = random.Random(11)
+    # made-up cohort labels for two groupings, plus users only one side knows
+    a = {f"u{i}": rng.randrange(4) for i in range(60)}
+    b = {u: (c if rng.random() < 0.7 else rng.randrange(5)) for u, c in a.items()}
+    b["extra"] = 1
+    da = spark.createDataFrame(list(a.items()), "user_id string, cohort_id int")
+    db = spark.createDataFrame(list(b.items()), "user_id string, cohort_id int")
+    row = cohort_agreement(da, db).first()
+    rand, adjusted = brute_force_rand(a, b)
+    assert row["users"] == 60
+    assert abs(row["rand_index"] - rand) < 1e-12
+    assert abs(row["adjusted_rand_index"] - adjusted) < 1e-12
+    same = cohort_agreement(da, da).first()
+    assert same["rand_index"] == 1.0 and abs(same["adjusted_rand_index"] - 1.0) < 1e-12
