@@ -5,9 +5,10 @@ prepares their inputs and turns their outputs back into plain tables.  Vectors
 are ``array<float>`` / ``array<double>`` columns outside the ML stages so the
 rest of the pipeline stays in ordinary Spark SQL expressions.
 
-Model fitting makes several passes over its input, so inputs are written to
-the shared folder first: every pass then reads the same stored rows, and a
-lost executor re-reads them rather than recomputing from the raw log.
+Model fitting makes several passes over its input, so the tables around the
+solvers (play counts, rating triples, factors, scaled vectors) are stored in
+the shared folder: every pass reads the same rows, and a lost executor
+re-reads them rather than recomputing from the raw log.
 """
 
 from __future__ import annotations
@@ -56,8 +57,11 @@ def fit_als(triples: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_ITERAT
               ratingCol="rating", nonnegative=False, checkpointInterval=2)
     if blocks:
         als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    # The solver evaluates its input more than once before it caches its
+    # rating blocks, so the joined triples are stored first.
     ratings = materialize(triples.select("user_index", "song_index",
-                                         F.col("rating").cast("float").alias("rating")))
+                                         F.col("rating").cast("float").alias("rating")),
+                          "ratings")
     return als.fit(ratings)
 
 
@@ -167,7 +171,8 @@ def fit_kmeans(vectors: DataFrame, column: str, k: int = KMEANS_K, seed: int = K
                max_iter: int = KMEANS_ITERATIONS, tol: float = KMEANS_TOLERANCE) -> KMeansModel:
     """Euclidean k-means with parallel k-means++ seeding.  Returns fewer than
     ``k`` centres when there are fewer distinct points."""
-    features = materialize(vectors.select(array_to_vector(column).alias("features")))
+    # The solver caches the vectors for its passes; callers pass stored vectors.
+    features = vectors.select(array_to_vector(column).alias("features"))
     km = KMeans(k=max(2, k), seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                 initMode="k-means||", initSteps=2)
     return km.fit(features)
