@@ -18,6 +18,7 @@ import json
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cohortcast.operators import factors as fx
 from cohortcast.operators.evaluation import mean_top_ctr
@@ -25,7 +26,7 @@ from cohortcast.operators import plays as pl
 from cohortcast.plans import reports
 from cohortcast.plans.campaign import Campaign
 from cohortcast.plans.models import learn_cohorts, write_cohort_table
-from cohortcast.session import materialize, new_work_dir
+from cohortcast.session import materialize, new_work_dir, work_scope
 from cohortcast.sources import fs
 from cohortcast.sources import sinks
 from cohortcast.sources.readers import (CampaignInputs, read_inputs, read_play_log,
@@ -91,7 +92,8 @@ def run_campaign(inputs: CampaignInputs, out_dir: str, mode: str = "compat",
                  k: int = fx.KMEANS_K, seed: int = fx.KMEANS_SEED,
                  stages: tuple[str, ...] = ("cohorts", "membership", "ctr", "recipients"),
                  single_file: bool = True) -> DataFrame | None:
-    """Run the campaign job and return the ranked CTR report that was written.
+    """Run the campaign job and return the ranked CTR report as written
+    (``None`` when the run stops before the CTR report).
 
     ``mode="compat"`` reproduces the legacy job (explicit ratings, one
     cohort per artist, click rows); ``mode="documented"`` follows the specification
@@ -99,26 +101,47 @@ def run_campaign(inputs: CampaignInputs, out_dir: str, mode: str = "compat",
     writes the mean top-five CTR under ``<out>/MeanCTR``.  ``implicit``
     overrides the feedback type of either mode.  ``save_mode`` applies to all
     reports.  ``stages`` may stop the run early, e.g. after the cohort table.
+
+    Intermediate tables the run writes under the checkpoint folder are
+    removed when it ends; the outputs under ``out_dir`` stay.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     spark = inputs.plays.sparkSession
     use_implicit = (mode == "documented") if implicit is None else implicit
-    cohorts = cohort_table(inputs, out_dir, use_implicit, k=k, seed=seed)
-    if stages == ("cohorts",):
-        return None
-    c = Campaign(inputs, cohorts, max_cohorts=k)
-    if "membership" in stages:
-        sinks.write_membership_report(c.report_membership(mode), out_dir, save_mode, single_file)
-    top = c.report_ctr(mode).persist(StorageLevel.MEMORY_AND_DISK)
-    if "ctr" in stages:
-        sinks.write_ctr_report(top, out_dir, save_mode)
-        if mode == "documented":
-            (mean_top_ctr(top).coalesce(1).write.mode(save_mode).option("header", "true")
-             .csv(f"{out_dir.rstrip('/')}/{MEAN_CTR_DIR}"))
-    if "recipients" in stages:
-        sinks.write_recipient_folders(c.report_recipients(mode), out_dir, save_mode)
-    return top
+    with work_scope() as created:
+        try:
+            cohorts = cohort_table(inputs, out_dir, use_implicit, k=k, seed=seed)
+            if stages == ("cohorts",):
+                return None
+            c = Campaign(inputs, cohorts, max_cohorts=k)
+            if "membership" in stages:
+                sinks.write_membership_report(c.report_membership(mode), out_dir, save_mode,
+                                              single_file)
+            top = None
+            if "ctr" in stages:
+                sinks.write_ctr_report(c.report_ctr(mode), out_dir, save_mode)
+                top = ranked_ctr_report(spark, out_dir)
+                if mode == "documented":
+                    (mean_top_ctr(top).coalesce(1).write.mode(save_mode)
+                     .option("header", "true").csv(f"{out_dir.rstrip('/')}/{MEAN_CTR_DIR}"))
+            if "recipients" in stages:
+                sinks.write_recipient_folders(c.report_recipients(mode), out_dir, save_mode)
+            return top
+        finally:
+            for path in created:
+                fs.delete_tree(spark, path)
+
+
+def ranked_ctr_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The written CTR report as ranked rows: rank is the row's position in
+    the file (at most n rows, in one file)."""
+    rows = sinks.read_ctr_report(spark, out_dir).coalesce(1).withColumn(
+        "__pos", F.monotonically_increasing_id())
+    rank = F.row_number().over(Window.orderBy("__pos")).cast("int")
+    return rows.select(rank.alias("rank"), F.col("notifyId").alias("notification_id"),
+                       F.col("UserSendCount").alias("sent"),
+                       F.col("click_cnt").alias("clicked"), F.col("CTR").alias("ctr"))
 
 
 def campaign_job(spark: SparkSession, plays: str, song_lines: str, notification_artists: str,

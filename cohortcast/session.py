@@ -8,6 +8,8 @@ its own.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
 
@@ -84,10 +86,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_SCOPE: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar(
+    "cohortcast_work_dirs", default=None)
+
+
+@contextlib.contextmanager
+def work_scope():
+    """Collect the work folders created inside the block (in this thread), so
+    a job can remove exactly the folders it made once it no longer needs them."""
+    created: list[str] = []
+    token = _SCOPE.set(created)
+    try:
+        yield created
+    finally:
+        _SCOPE.reset(token)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    created = _SCOPE.get()
+    if created is not None:
+        created.append(path)
+    return path
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:

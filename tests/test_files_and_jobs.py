@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 from cohortcast.operators import plays as pl
 from cohortcast.plans import jobs
 from cohortcast.plans.campaign import Campaign
-from cohortcast.sources import readers, sinks
+from cohortcast.session import checkpoint_root
+from cohortcast.sources import fs, readers, sinks
 from tests import fixtures
 from tests.conftest import data_dir
 
@@ -156,3 +157,16 @@ def test_quarantine_splits_the_input_bag(spark):
     assert rejected.where("user_id IS NOT NULL AND song_id IS NOT NULL").count() == 0
     back = valid.unionByName(rejected.drop("reason"))
     assert sorted(map(nulls_last, back.collect())) == sorted(map(nulls_last, plays.collect()))
+
+
+def test_campaign_job_removes_only_its_own_work_folders(spark):
+    root = checkpoint_root(spark)
+    before = set(fs.list_names(spark, root))
+    out = scratch()
+    top = jobs.run_campaign(readers.read_table_inputs(spark, data_dir("sf0.001")), out, k=8)
+    left = set(fs.list_names(spark, root)) - before
+    # only the solver's own RDD checkpoints may remain; they are Spark's to clean
+    assert all(name.startswith("rdd-") for name in left)
+    assert top.count() == 5
+    assert sorted(os.listdir(out)) == sorted(
+        [jobs.COHORTS_DIR, sinks.CTR_DIR, sinks.MEMBERSHIP_DIR, sinks.RECIPIENTS_DIR])
