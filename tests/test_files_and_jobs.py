@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 from cohortcast.operators import plays as pl
 from cohortcast.plans import jobs
 from cohortcast.plans.campaign import Campaign
-from cohortcast.session import checkpoint_root
+from cohortcast import __main__ as cli
+from cohortcast.session import checkpoint_root, cluster_settings
 from cohortcast.sources import fs, readers, sinks
 from tests import fixtures
 from tests.conftest import data_dir
@@ -170,3 +171,29 @@ def test_campaign_job_removes_only_its_own_work_folders(spark):
     assert top.count() == 5
     assert sorted(os.listdir(out)) == sorted(
         [jobs.COHORTS_DIR, sinks.CTR_DIR, sinks.MEMBERSHIP_DIR, sinks.RECIPIENTS_DIR])
+
+
+def test_command_line_job_on_csv_exports(spark):
+    folder = scratch()
+    tables = readers.read_table_inputs(spark, data_dir("sf0.001"))
+    keep = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    tables.plays.write.options(**keep).csv(os.path.join(folder, "plays"))
+    tables.notification_artists.write.options(**keep).csv(os.path.join(folder, "notify"))
+    tables.clicks.write.options(**keep).csv(os.path.join(folder, "clicks"))
+    tables.song_lines.write.text(os.path.join(folder, "meta"))
+    locations = [os.path.join(folder, "plays"), os.path.join(folder, "meta"),
+                 os.path.join(folder, "notify", "*.csv"), os.path.join(folder, "clicks")]
+    out = os.path.join(folder, "out")
+    cli.main(locations + [out, "--k", "8"])
+    # every report must follow from the run's own written cohort table
+    cohorts = spark.read.parquet(os.path.join(out, jobs.COHORTS_DIR))
+    expected = Campaign(readers.read_inputs(spark, *locations), cohorts)
+    assert [tuple(r) for r in sinks.read_ctr_report(spark, out).collect()] == [
+        tuple(r)[1:] for r in expected.top.orderBy("rank").collect()]
+    assert cohorts.count() == expected.play_counts.select("user_id").distinct().count()
+
+
+def test_cluster_settings_clamp_partitions():
+    assert cluster_settings(10 << 40, 1000)["spark.sql.shuffle.partitions"] == "10240"
+    assert cluster_settings(1 << 50, 1000)["spark.sql.shuffle.partitions"] == "32768"
+    assert cluster_settings(1 << 20, 64)["spark.sql.shuffle.partitions"] == "128"
