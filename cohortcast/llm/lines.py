@@ -9,17 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.text import words
+from cohortcast.llm.text import let, words
 
 
 def split_lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def normal_form(line: Column) -> Column:
+    """The words of a line in lower case, with every digit as 0."""
+    return words(F.regexp_replace(F.lower(line), "[1-9]", "0"))
+
+
 def line_hash(line: Column) -> Column:
     """Hash of a line's normal form; null for a line without a word."""
-    plain = F.array_join(words(F.translate(F.lower(line), "123456789", "0" * 9)), " ")
-    return F.when(plain != "", F.xxhash64(plain))
+    return let(normal_form(line), lambda w: F.when(F.size(w) > 0, F.xxhash64(w)))
 
 
 def line_hashes(text: Column) -> Column:

@@ -15,39 +15,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.llm.additive_model import AdditiveModel, fit_additive_model
-from cohortcast.llm.text import SEPARATORS, let, total, words
+from cohortcast.llm.text import count_characters, let, total, words
 
-DIGITS, SYMBOLS, MARKS = "0123456789", "#*$%&|<>{}[]()=_~^\\/@", ".,;:!?"
+#: Kinds of characters whose share of a text is a feature.
+KINDS = {"digits": "[0-9]", "symbols": r"[#*$%&|<>{}\[\]()=_~^\\/@]", "marks": "[.,;:]",
+         "exclamations": "[!?]", "capitals": "[A-Z]"}
 
 
 def text_features(text: Column) -> dict[str, Column]:
     """Named features of a text, as doubles; all 0 for an empty or null one."""
     text = F.coalesce(text, F.lit(""))
-    bare = F.translate(text, SEPARATORS, "")
-
-    def without(characters: str) -> Column:
-        return F.length(bare) - F.length(F.translate(bare, characters, ""))
-
     counted = let(words(text), lambda w: F.struct(
-        F.size(w).alias("words"), F.size(F.array_distinct(w)).alias("distinct"),
+        F.size(w).alias("words"), F.length(F.array_join(w, "")).alias("characters"), F.size(F.array_distinct(w)).alias("distinct"),
         F.size(F.filter(w, lambda x: F.length(x) > 25)).alias("long"),
         total(F.transform(w, lambda x, i: (x == F.get(w, i - 1)).cast("long"))).alias("same")))
     lines = let(F.split(text, "\n"), lambda x: F.struct(
         F.size(x).alias("lines"), F.size(F.array_distinct(x)).alias("distinct")))
-    n, characters = F.greatest(counted["words"], F.lit(1)), F.greatest(F.length(bare), F.lit(1))
+    n, characters = (F.greatest(counted[name], F.lit(1)) for name in ("words", "characters"))
     return {
         "log_words": F.log1p(counted["words"]),
-        "word_length": F.length(bare) / n,
+        "word_length": counted["characters"] / n,
         "distinct_words": counted["distinct"] / F.sqrt(n),
         "repeats": F.coalesce(counted["same"], F.lit(0)) / n,
         "long_words": counted["long"] / n,
         "repeated_lines": 1 - lines["distinct"] / lines["lines"],
         "words_per_line": F.log1p(n / lines["lines"]),
-        "digits": without(DIGITS) / characters,
-        "symbols": without(SYMBOLS) / characters,
-        "marks": without(MARKS) / characters,
-        "exclamations": without("!?") / characters,
-        "capitals": without("ABCDEFGHIJKLMNOPQRSTUVWXYZ") / characters,
+        **{name: count_characters(text, kind) / characters for name, kind in KINDS.items()},
     }
 
 

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.lines import (documents_per_line, line_hash, lines_to_drop, split_lines,
+from cohortcast.llm.lines import (documents_per_line, lines_to_drop, normal_form, split_lines,
                                   without_lines)
-from cohortcast.llm.text import SEPARATORS, let, total, words
+from cohortcast.llm.text import count_characters, let, total, words
 from cohortcast.session import materialize
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 
 
@@ -24,7 +24,7 @@ def repeated_window_words(hashes: Column, window: int = WINDOW) -> Column:
     """How many words lie in a run of ``window`` words that occurs at least
     twice; ``hashes`` has one hash per word."""
     windows = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - window + 1, F.lit(0))),
-                          lambda _, i: F.xxhash64(F.slice(hashes, i + 1, window)))
+                          lambda x, i: F.xxhash64(x, *(F.get(hashes, i + k) for k in range(1, window))))
 
     def covered(found: Column) -> Column:
         placed = F.sort_array(F.transform(
@@ -47,17 +47,17 @@ def text_measures(text: Column) -> Column:
     ``version`` is the smallest hash of two neighbouring words: copies of a
     text, also with some words changed, nearly always share it.
     """
-    lines = F.filter(F.transform(split_lines(text), lambda x: F.struct(
-        x.alias("line"), line_hash(x).alias("hash"), F.size(words(x)).alias("words"))),
-        lambda x: x["words"] > 0)
+    lines = F.filter(F.transform(split_lines(text), lambda x: let(
+        normal_form(x), lambda w: F.struct(x.alias("line"), F.xxhash64(w).alias("hash"),
+                                           F.size(w).alias("words")))), lambda x: x["words"] > 0)
     found = let(words(text), lambda w: let(F.transform(w, lambda x: F.xxhash64(x)), lambda h: F.struct(
         F.size(h).cast("long").alias("n_words"),
+        F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_window_words(h).cast("long").alias("n_repeat_words"),
         F.array_min(F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1)))).alias("version"))))
     return let(F.struct(lines.alias("lines"), found.alias("found")), lambda m: F.struct(
-        m.found.n_words.alias("n_words"),
-        F.length(F.translate(text, SEPARATORS, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        m.found.n_words.alias("n_words"), m.found.word_chars.alias("word_chars"),
+        count_characters(text, SYMBOLS).alias("n_symbols"),
         (F.size(m.lines) - F.size(F.array_distinct(m.lines.line))).cast("long").alias("n_dup_lines"),
         m.found.n_repeat_words.alias("n_repeat_words"),
         m.found.version.alias("version"),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 #: What separates words: the space and the ASCII controls from tab to carriage return.
 SEPARATORS = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -20,8 +19,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text in order; null for a null text."""
-    spaced = F.translate(text, SEPARATORS[1:], " " * (len(SEPARATORS) - 1))
-    return F.array_remove(F.split(spaced, " "), "")
+    for separator in SEPARATORS[1:]:
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def count_characters(text: Column, kind: str) -> Column:
+    """How many characters of a text match ``kind``, a regular expression for one."""
+    return (F.length(text) - F.length(F.regexp_replace(text, kind, ""))).cast("long")
 
 
 def word_count(text: Column) -> Column:
