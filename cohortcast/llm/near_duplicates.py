@@ -5,9 +5,9 @@
    weighted five-word shingles; texts that agree on a whole band of samples
    share a bucket.
 3. In every bucket all members are compared with the one of lowest id, by the
-   weighted Jaccard similarity of their whole texts.  Where some fail, the
-   others are dealt into finer buckets, of texts that agree on one more band,
-   and compared there, until every bucket holds only texts like its first.
+   weighted Jaccard similarity of their whole texts.  Those that
+   fail are dealt into finer buckets, of texts that agree on one more band,
+   and compared there, until none are left that share a bucket.
 4. Connected components of the similar pairs are the classes.
 
 A bucket of unlike texts, such as pages that share a long passage, so costs a
@@ -126,11 +126,11 @@ def _similar_pairs(docs: DataFrame, sampled: DataFrame, copies: DataFrame,
         pairs = (others.select("doc_id", "anchor").distinct()
                  .join(compared, ["doc_id", "anchor"], "left_anti"))
         compared = compared.union(materialize(_compared(pairs, texts, idf), "similarities"))
-        unlike = (others.join(compared.filter(F.col("similarity") < similarity),
-                              ["doc_id", "anchor"], "left_semi").select("key").distinct())
+        unlike = others.join(compared.filter(F.col("similarity") < similarity),
+                             ["doc_id", "anchor"], "left_semi")
         # What agrees on one more band stays together in the next round.
         members = _shared_buckets(
-            others.join(unlike, "key", "left_semi").join(sampled, "doc_id")
+            unlike.join(sampled, "doc_id")
             .select("doc_id", "key", "band", F.posexplode("keys").alias("next", "finer"))
             .filter("next > band")
             .select("doc_id", F.col("next").alias("band"), F.xxhash64("key", "finer").alias("key")))
