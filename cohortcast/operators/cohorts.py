@@ -16,19 +16,13 @@ from cohortcast.operators.songs import pair_weights
 from cohortcast.session import materialize
 
 DEFAULT_COHORTS = 240
-# Largest cohort-keyed table (one row per cohort) broadcast by construction.
-BROADCAST_COHORT_LIMIT = 1_000_000
 
 
-def per_cohort(df: DataFrame, cohort_bound: int | None) -> DataFrame:
-    """Hint a table with at most one row per cohort for broadcast when the
-    number of cohorts is known to be bounded (rule cohorts, k-means with a
-    given k).  Joins against the user-sized cohort table then never shuffle
-    the users.  Without a known bound the choice is left to adaptive
-    execution, which decides on measured sizes."""
-    if cohort_bound is not None and cohort_bound <= BROADCAST_COHORT_LIMIT:
-        return F.broadcast(df)
-    return df
+def per_cohort(df: DataFrame) -> DataFrame:
+    """Store a table of one row per cohort.  The planner then knows its size:
+    a small one is broadcast and the users are not shuffled for the join, a
+    large one is joined as any other table."""
+    return materialize(df, "per-cohort")
 
 
 def top_by(df: DataFrame, group: str, value: str, tie: str, keep: str | None = None) -> DataFrame:
@@ -86,11 +80,10 @@ def rule_cohorts(counts: DataFrame, pairs: DataFrame,
 
 
 def cohort_sizes(cohorts: DataFrame, counts: DataFrame | None = None,
-                 pairs: DataFrame | None = None, cohort_bound: int | None = None) -> DataFrame:
+                 pairs: DataFrame | None = None) -> DataFrame:
     """``(cohort_id, members)``, plus ``catalogued_members`` - members with at
     least one valid play of a song that has a pair - when plays are given."""
-    sizes = per_cohort(cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("members")),
-                       cohort_bound)
+    sizes = per_cohort(cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("members")))
     if counts is None or pairs is None:
         return sizes
     songs = pairs.select("song_id").distinct()

@@ -24,8 +24,11 @@ from cohortcast.functions.numeric import ratio
 from cohortcast.operators.cohorts import cohort_sizes
 from cohortcast.operators.songs import pair_weights
 from cohortcast.operators.targeting import complete_notification_artists
+from cohortcast.session import materialize
 
 TOP_N = 5
+#: Rows that one task writes for one listener, song and artist at a time.
+EXPANSION_CHUNK = 10_000
 
 
 def valid_notification_ids(notification_artists: DataFrame) -> DataFrame:
@@ -61,12 +64,11 @@ def _with_cohort(clicks: DataFrame, cohorts: DataFrame, how: str = "inner") -> D
 
 # ---------------------------------------------------------------- compat --
 
-def notification_send_counts(routes: DataFrame, cohorts: DataFrame,
-                             cohort_bound: int | None = None) -> DataFrame:
+def notification_send_counts(routes: DataFrame, cohorts: DataFrame) -> DataFrame:
     """``(notification_id, sent)``: audience rows per valid notification, as the
     job counts them - each routed cohort's members, plus one for a null route
     (or a cohort without members)."""
-    sizes = cohort_sizes(cohorts, cohort_bound=cohort_bound)
+    sizes = cohort_sizes(cohorts)
     return (routes.join(sizes, "cohort_id", "left")
             .groupBy("notification_id")
             .agg(F.sum(F.coalesce("members", F.lit(1))).cast("long").alias("sent")))
@@ -94,22 +96,21 @@ def notification_ctr(sends: DataFrame, click_counts: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ documented --
 
 def notification_ctr_documented(reach: DataFrame, cohorts: DataFrame,
-                                clicks: DataFrame, cohort_bound: int | None = None) -> DataFrame:
+                                clicks: DataFrame) -> DataFrame:
     """``(notification_id, sent, clicked, ctr)`` per notification with an
     audience: distinct users reached, distinct of them who clicked (0 when
     none).  ``clicks`` are ``valid_clicks_documented`` rows."""
-    per_cohort = cohort_ctr(reach, cohorts, clicks, cohort_bound)
+    per_cohort = cohort_ctr(reach, cohorts, clicks)
     return (per_cohort.groupBy("notification_id")
             .agg(F.sum("sent").alias("sent"), F.sum("clicked").alias("clicked"))
             .select("notification_id", "sent", "clicked",
                     ratio(F.col("clicked"), F.col("sent")).alias("ctr")))
 
 
-def cohort_ctr(reach: DataFrame, cohorts: DataFrame, clicks: DataFrame,
-               cohort_bound: int | None = None) -> DataFrame:
+def cohort_ctr(reach: DataFrame, cohorts: DataFrame, clicks: DataFrame) -> DataFrame:
     """``(notification_id, cohort_id, sent, clicked, ctr)`` for each cohort a
     notification reaches: its members, and those of them who clicked."""
-    sizes = cohort_sizes(cohorts, cohort_bound=cohort_bound).withColumnRenamed("members", "sent")
+    sizes = cohort_sizes(cohorts).withColumnRenamed("members", "sent")
     clickers = (_with_cohort(clicks.select("notification_id", "user_id").distinct(), cohorts)
                 .join(reach.select("notification_id", "cohort_id"),
                       ["notification_id", "cohort_id"], "left_semi")
@@ -139,10 +140,11 @@ def clicks_outside_audience(clicks: DataFrame, reach: DataFrame,
 
 def clicks_after_plays(clicks: DataFrame, plays: DataFrame) -> DataFrame:
     """Clicks dated after the last day of the play log (both ``yyyyMMdd``;
-    malformed dates never qualify): the clicks a cohort model learned from
+    malformed or impossible dates never qualify): the clicks a cohort model learned from
     that log has not seen.  The cut-off is one scalar computed once."""
     day = "^[0-9]{8}$"
-    cutoff = (plays.where(F.col("play_date").rlike(day))
+    is_date = F.try_to_timestamp("play_date", F.lit("yyyyMMdd")).isNotNull()
+    cutoff = (plays.where(F.col("play_date").rlike(day) & is_date)
               .agg(F.max("play_date").alias("cutoff")).scalar())
     return clicks.where(F.col("click_date").rlike(day) & (F.col("click_date") > cutoff))
 
@@ -192,23 +194,20 @@ def recipients_compat(top: DataFrame, routes: DataFrame, cohorts: DataFrame,
     deduplicated; a null route, or a cohort without such rows, gives one row
     of nulls.
 
-    The top routes are at most n x (cohorts + 1) rows, so they are broadcast.
     Plays stay aggregated per (user, song) through the joins and are expanded
-    back to one row per play only at the end.
+    back to one row per play only at the end: first into chunks of
+    ``EXPANSION_CHUNK`` rows, which are dealt over all tasks, then inside each
+    chunk, so one listener's many plays of a song never meet in one place.
     """
-    top_routes = F.broadcast(routes.join(F.broadcast(top.select("notification_id")),
-                                         "notification_id"))
+    top_routes = routes.join(F.broadcast(top.select("notification_id")), "notification_id")
     routed = top_routes.where(F.col("cohort_id").isNotNull())
-    members = cohorts.join(F.broadcast(routed.select("cohort_id").distinct()),
-                           "cohort_id")
-    played = (counts.join(members, "user_id")
+    members = cohorts.join(routed.select("cohort_id").distinct(), "cohort_id")
+    played = materialize(counts.join(members, "user_id")
               .join(pair_weights(pairs), "song_id")
               .select("cohort_id", "user_id", "artist_id",
-                      (F.col("play_count") * F.col("weight")).alias("n")))
-    expanded = (played.join(routed, "cohort_id")
-                .select("notification_id", "user_id", "artist_id",
-                        F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_")))
-    rows = expanded.select("notification_id", "user_id", "artist_id")
+                      (F.col("play_count") * F.col("weight")).alias("n")), "played")
+    rows = repeat_rows(played.join(routed, "cohort_id")
+                       .select("notification_id", "user_id", "artist_id", "n"), "n")
     covered = played.select("cohort_id").distinct()
     empty = (top_routes.join(covered, "cohort_id", "left_anti")
              .select("notification_id",
@@ -217,14 +216,25 @@ def recipients_compat(top: DataFrame, routes: DataFrame, cohorts: DataFrame,
     return rows.unionByName(empty)
 
 
+def repeat_rows(rows: DataFrame, times: str, chunk: int = EXPANSION_CHUNK) -> DataFrame:
+    """Every row as often as its column ``times`` says, without that column."""
+    others = [c for c in rows.columns if c != times]
+    starts = F.sequence(F.lit(0).cast("long"), F.col(times).cast("long") - 1, F.lit(chunk).cast("long"))
+    # A set number of partitions: by their size now, adaptive execution would
+    # join them into one.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = (rows.where(F.col(times) > 0).withColumn("__start", F.explode(starts))
+              .repartition(tasks, *others, "__start"))
+    size = F.least(F.lit(chunk), F.col(times) - F.col("__start")).cast("int")
+    return chunks.withColumn("__row", F.explode(F.array_repeat(F.lit(1), size))).select(*others)
+
+
 def recipients_documented(top: DataFrame, reach: DataFrame, cohorts: DataFrame) -> DataFrame:
     """``(notification_id, user_id, artist_id)``: each user a top notification
-    reaches, with the artist it promotes to them.  The reach of the top
-    notifications is at most n x cohorts rows and is broadcast, so the members
-    are streamed through without a shuffle."""
+    reaches, with the artist it promotes to them."""
     top_reach = reach.join(F.broadcast(top.select("notification_id")), "notification_id")
     return (cohorts.select("user_id", "cohort_id")
-            .join(F.broadcast(top_reach), "cohort_id")
+            .join(top_reach, "cohort_id")
             .select("notification_id", "user_id", "artist_id"))
 
 

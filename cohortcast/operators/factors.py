@@ -33,6 +33,7 @@ ALS_ITERATIONS = 5
 ALS_REGULARISATION = 0.01
 IMPLICIT_ALPHA = 1.0
 KMEANS_K = 240
+RATINGS_PER_BLOCK = 5_000_000
 KMEANS_SEED = 1
 KMEANS_ITERATIONS = 20
 KMEANS_TOLERANCE = 1e-4
@@ -55,14 +56,19 @@ def fit_als(triples: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_ITERAT
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, implicitPrefs=implicit,
               alpha=alpha, seed=seed, userCol="user_index", itemCol="song_index",
               ratingCol="rating", nonnegative=False, checkpointInterval=2)
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     # The solver evaluates its input more than once before it caches its
     # rating blocks, so the joined triples are stored first.
     ratings = materialize(triples.select("user_index", "song_index",
                                          F.col("rating").cast("float").alias("rating")),
                           "ratings")
-    return als.fit(ratings)
+    blocks = blocks or als_blocks(ratings.count(), ratings.sparkSession.sparkContext.defaultParallelism)
+    return als.setNumUserBlocks(blocks).setNumItemBlocks(blocks).fit(ratings)
+
+
+def als_blocks(ratings: int, cores: int) -> int:
+    """Blocks of users and of songs for the solver: one per core at least, and
+    at most about ``RATINGS_PER_BLOCK`` ratings in each."""
+    return max(cores, -(-ratings // RATINGS_PER_BLOCK))
 
 
 def user_factors(model: ALSModel, users: DataFrame) -> DataFrame:
@@ -87,12 +93,14 @@ class Scaling:
             x = F.col(column)[i].cast("double")
             elements.append((x - F.lit(mean)) / F.lit(sd) if sd > 0 else F.lit(0.0))
         others = [c for c in vectors.columns if c != column]
-        return vectors.select(*others, F.array(*elements).alias(out))
+        return vectors.select(*others, F.array(*elements).cast("array<double>").alias(out))
 
 
 def fit_scaling(vectors: DataFrame, column: str, dims: int) -> Scaling:
     """One aggregation pass: the mean and sample (n - 1) deviation of each of
     ``dims`` dimensions.  Only 2 x ``dims`` numbers reach the driver."""
+    if not dims:
+        return Scaling([], [])
     aggs = []
     for i in range(dims):
         x = F.col(column)[i].cast("double")
@@ -169,11 +177,13 @@ def nearest_centre(points: DataFrame, vector: str, centres: DataFrame,
 
 def fit_kmeans(vectors: DataFrame, column: str, k: int = KMEANS_K, seed: int = KMEANS_SEED,
                max_iter: int = KMEANS_ITERATIONS, tol: float = KMEANS_TOLERANCE) -> KMeansModel:
-    """Euclidean k-means with parallel k-means++ seeding.  Returns fewer than
-    ``k`` centres when there are fewer distinct points."""
+    """Euclidean k-means with parallel k-means++ seeding, for ``k`` of 2 or
+    more.  Returns fewer than ``k`` centres when there are fewer distinct points."""
+    if k < 2:
+        raise ValueError(f"k-means needs at least 2 cohorts, not {k}")
     # The solver caches the vectors for its passes; callers pass stored vectors.
     features = vectors.select(array_to_vector(column).alias("features"))
-    km = KMeans(k=max(2, k), seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                 initMode="k-means||", initSteps=2)
     return km.fit(features)
 

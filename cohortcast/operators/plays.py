@@ -55,13 +55,13 @@ def user_song_counts(counts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_songs"))
 
 
-def approx_song_listeners(counts: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_song_listeners(plays: DataFrame, rsd: float = 0.02) -> DataFrame:
     """``(song_id, listeners_approx)``: HyperLogLog++ estimate of listeners.
 
     Each song's sketch has a fixed size, so the estimate costs a bounded
     buffer per song however popular it is.
     """
-    return counts.groupBy("song_id").agg(
+    return plays.groupBy("song_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("long").alias("listeners_approx"))
 
 

@@ -28,13 +28,13 @@ def artist_play_counts(counts: DataFrame, pairs: DataFrame) -> DataFrame:
         F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("listeners"))
 
 
-def approx_artist_listeners(counts: DataFrame, pairs: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_artist_listeners(plays: DataFrame, pairs: DataFrame, rsd: float = 0.02) -> DataFrame:
     """``(artist_id, listeners_approx)``: a HyperLogLog++ estimate per artist.
 
     The (user, artist) matches are never deduplicated; each artist carries a
     fixed-size sketch, merged across tasks, however many listeners it has.
     """
-    matched = counts.join(pairs.select("song_id", "artist_id").distinct(), "song_id")
+    matched = plays.join(pairs.select("song_id", "artist_id").distinct(), "song_id")
     return matched.groupBy("artist_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("long").alias("listeners_approx"))
 

@@ -55,12 +55,10 @@ def cohort_targets(affinity: DataFrame) -> DataFrame:
         "cohort_id", "artist_id", "plays")
 
 
-def merged_artist_audiences(tops: DataFrame, cohorts: DataFrame,
-                            cohort_bound: int | None = None) -> DataFrame:
+def merged_artist_audiences(tops: DataFrame, cohorts: DataFrame) -> DataFrame:
     """``(artist_id, cohorts, users)``: all cohorts sharing a top artist merged
     into one audience, sized by their members."""
-    sizes = per_cohort(cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("members")),
-                       cohort_bound)
+    sizes = per_cohort(cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("members")))
     return (tops.join(sizes, "cohort_id", "left")
             .groupBy("artist_id")
             .agg(F.count(F.lit(1)).alias("cohorts"),

@@ -28,20 +28,20 @@ class Campaign:
     ``cohorts`` is any ``(user_id, cohort_id)`` table with one row per user;
     when omitted, ``rule_cohorts`` stands in for the learned model.
     ``targets`` may supply a stored ``(cohort_id, artist_id, plays)`` targets
-    table from an earlier stage instead of recomputing it.  ``max_cohorts``
-    bounds the number of distinct cohort ids of a given table (k for k-means);
-    with a bound, tables of one row per cohort are broadcast.
+    table from an earlier stage instead of recomputing it, and
+    ``play_counts`` the stored play counts.
     """
 
     def __init__(self, inputs: CampaignInputs, cohorts: DataFrame | None = None,
                  n_cohorts: int = coh.DEFAULT_COHORTS, top_n: int = ev.TOP_N,
-                 targets: DataFrame | None = None, max_cohorts: int | None = None):
+                 targets: DataFrame | None = None, play_counts: DataFrame | None = None):
         self.inputs = inputs
         self._cohorts = cohorts
         self._targets = targets
         self.n_cohorts = n_cohorts
         self.top_n = top_n
-        self.cohort_bound = n_cohorts if cohorts is None else max_cohorts
+        if play_counts is not None:
+            self.play_counts = play_counts
 
     # -- plays and metadata
     @cached_property
@@ -78,7 +78,7 @@ class Campaign:
 
     @cached_property
     def tops(self) -> DataFrame:
-        return coh.per_cohort(tg.cohort_top_artist(self.affinity), self.cohort_bound)
+        return coh.per_cohort(tg.cohort_top_artist(self.affinity))
 
     @cached_property
     def compat_affinity(self) -> DataFrame:
@@ -90,7 +90,7 @@ class Campaign:
             targets = self._targets.select("cohort_id", "artist_id", "plays")
         else:
             targets = tg.cohort_targets(self.compat_affinity)
-        return coh.per_cohort(targets, self.cohort_bound)
+        return coh.per_cohort(targets)
 
     # -- notifications
     @cached_property
@@ -116,7 +116,7 @@ class Campaign:
     # -- compat evaluation
     @cached_property
     def send_counts(self) -> DataFrame:
-        return ev.notification_send_counts(self.routes, self.cohorts, self.cohort_bound)
+        return ev.notification_send_counts(self.routes, self.cohorts)
 
     @cached_property
     def click_counts(self) -> DataFrame:
@@ -143,13 +143,12 @@ class Campaign:
     # -- documented evaluation
     @cached_property
     def cohort_ctr(self) -> DataFrame:
-        return ev.cohort_ctr(self.reach, self.cohorts, self.valid_clicks_documented,
-                             self.cohort_bound)
+        return ev.cohort_ctr(self.reach, self.cohorts, self.valid_clicks_documented)
 
     @cached_property
     def ctr_documented(self) -> DataFrame:
         return ev.notification_ctr_documented(self.reach, self.cohorts,
-                                              self.valid_clicks_documented, self.cohort_bound)
+                                              self.valid_clicks_documented)
 
     @cached_property
     def top_documented(self) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -41,16 +40,19 @@ MODES = ("compat", "documented")
 # ------------------------------------------------------------------ stages
 
 def choose_cohort_artists_stage(inputs: CampaignInputs, cohorts: DataFrame, out_dir: str,
-                                save_mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
+                                save_mode: str = "errorifexists",
+                                play_counts: DataFrame | None = None
+                                ) -> tuple[DataFrame, DataFrame]:
     """Second stage of the job: pick each cohort's artist (one cohort per
     artist), write the membership report and keep the targets table under
     ``<out>/targets`` for the evaluation stage.  Returns (membership, targets)
     as written."""
     spark = cohorts.sparkSession
     targets_path = f"{out_dir.rstrip('/')}/{TARGETS_DIR}"
-    Campaign(inputs, cohorts).targets.write.mode(save_mode).parquet(targets_path)
+    first = Campaign(inputs, cohorts, play_counts=play_counts)
+    first.targets.write.mode(save_mode).parquet(targets_path)
     targets = spark.read.parquet(targets_path)
-    c = Campaign(inputs, cohorts, targets=targets)
+    c = Campaign(inputs, cohorts, targets=targets, play_counts=first.play_counts)
     sinks.write_membership_report(c.membership, out_dir, save_mode)
     return read_membership(spark, out_dir), targets
 
@@ -60,9 +62,8 @@ def evaluate_campaign_stage(inputs: CampaignInputs, cohorts: DataFrame, targets:
     """Third stage of the job: route notifications through the targets, score
     them and write the top-five CTR report.  Returns the ranked rows written."""
     c = Campaign(inputs, cohorts, targets=targets)
-    top = c.top.persist(StorageLevel.MEMORY_AND_DISK)
-    sinks.write_ctr_report(top, out_dir, save_mode)
-    return top
+    sinks.write_ctr_report(c.top, out_dir, save_mode)
+    return ranked_ctr_report(cohorts.sparkSession, out_dir)
 
 
 def read_membership(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -74,17 +75,45 @@ def read_membership(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the job
 
-def cohort_table(inputs: CampaignInputs, out_dir: str, implicit: bool,
-                 k: int = fx.KMEANS_K, seed: int = fx.KMEANS_SEED) -> DataFrame:
-    """The run's cohort table: reused when a previous write of it completed,
-    otherwise learned from the plays and written once."""
-    spark = inputs.plays.sparkSession
+def describe_run(counts: DataFrame, implicit: bool, k: int, seed: int) -> dict:
+    """What a cohort table depends on: the model's settings and the plays."""
+    plays = counts.agg(F.sum("play_count"), F.count(F.lit(1)),
+                       F.bit_xor(F.xxhash64("user_id", "song_id", "play_count"))).first()
+    return {"implicit": implicit, "k": k, "seed": seed, "plays": list(plays)}
+
+
+def cohort_table(counts: DataFrame, out_dir: str, implicit: bool, k: int = fx.KMEANS_K,
+                 seed: int = fx.KMEANS_SEED, save_mode: str = "errorifexists") -> DataFrame:
+    """The run's cohort table, learned from play counts and written once.
+
+    A finished table of an earlier run is used again when that run had the same
+    settings and plays.  Another one is replaced if ``save_mode`` is
+    ``"overwrite"`` and an error otherwise, before anything is trained.
+    """
+    spark = counts.sparkSession
     path = f"{out_dir.rstrip('/')}/{COHORTS_DIR}"
+    note = f"{path}/_run.json"
+    run = describe_run(counts, implicit, k, seed)
     if fs.committed(spark, path):
-        return spark.read.parquet(path)
-    learned = learn_cohorts(materialize(pl.play_counts(inputs.plays)), implicit=implicit,
-                            k=k, seed=seed)
-    return write_cohort_table(learned.cohorts, path)
+        if json.loads(fs.read_text(spark, note) or "null") == run:
+            return spark.read.parquet(path)
+        if save_mode != "overwrite":
+            raise FileExistsError(f"{path} holds the cohorts of a different run")
+    learned = learn_cohorts(counts, implicit=implicit, k=k, seed=seed)
+    # Writing the table removes the old note; without one it is never used again.
+    cohorts = write_cohort_table(learned.cohorts, path)
+    fs.write_text(spark, note, json.dumps(run))
+    return cohorts
+
+
+def require_free_outputs(spark: SparkSession, out_dir: str, stages: tuple[str, ...]) -> None:
+    """Stop when a report that ``stages`` would write is already there."""
+    folders = {"membership": sinks.MEMBERSHIP_DIR, "ctr": sinks.CTR_DIR,
+               "recipients": sinks.RECIPIENTS_DIR}
+    for stage, folder in folders.items():
+        path = f"{out_dir.rstrip('/')}/{folder}"
+        if stage in stages and fs.exists(spark, path):
+            raise FileExistsError(f"{path} exists; ask for overwriting to replace it")
 
 
 def run_campaign(inputs: CampaignInputs, out_dir: str, mode: str = "compat",
@@ -100,7 +129,8 @@ def run_campaign(inputs: CampaignInputs, out_dir: str, mode: str = "compat",
     (implicit feedback, merged audiences, distinct clicking users) and also
     writes the mean top-five CTR under ``<out>/MeanCTR``.  ``implicit``
     overrides the feedback type of either mode.  ``save_mode`` applies to all
-    reports.  ``stages`` may stop the run early, e.g. after the cohort table.
+    reports; without ``"overwrite"`` an existing one stops the run before any
+    training.  ``single_file=False`` lets every task write its own file.  ``stages`` may stop the run early, e.g. after the cohort table.
 
     Intermediate tables the run writes under the checkpoint folder are
     removed when it ends; the outputs under ``out_dir`` stay.
@@ -109,12 +139,15 @@ def run_campaign(inputs: CampaignInputs, out_dir: str, mode: str = "compat",
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     spark = inputs.plays.sparkSession
     use_implicit = (mode == "documented") if implicit is None else implicit
+    if save_mode != "overwrite":
+        require_free_outputs(spark, out_dir, stages)
     with work_scope() as created:
         try:
-            cohorts = cohort_table(inputs, out_dir, use_implicit, k=k, seed=seed)
+            counts = materialize(pl.play_counts(inputs.plays))
+            cohorts = cohort_table(counts, out_dir, use_implicit, k, seed, save_mode)
             if stages == ("cohorts",):
                 return None
-            c = Campaign(inputs, cohorts, max_cohorts=k)
+            c = Campaign(inputs, cohorts, play_counts=counts)
             if "membership" in stages:
                 sinks.write_membership_report(c.report_membership(mode), out_dir, save_mode,
                                               single_file)
@@ -126,7 +159,8 @@ def run_campaign(inputs: CampaignInputs, out_dir: str, mode: str = "compat",
                     (mean_top_ctr(top).coalesce(1).write.mode(save_mode)
                      .option("header", "true").csv(f"{out_dir.rstrip('/')}/{MEAN_CTR_DIR}"))
             if "recipients" in stages:
-                sinks.write_recipient_folders(c.report_recipients(mode), out_dir, save_mode)
+                sinks.write_recipient_folders(c.report_recipients(mode), out_dir, save_mode,
+                                              single_file)
             return top
         finally:
             for path in created:
@@ -178,8 +212,8 @@ def write_recipient_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_cohort_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second stage over rule cohorts: membership as written."""
     c = reports.campaign(spark, data_dir)
-    membership, _ = choose_cohort_artists_stage(c.inputs, c.cohorts,
-                                                new_work_dir(spark, "choose"))
+    membership, _ = choose_cohort_artists_stage(c.inputs, c.cohorts, new_work_dir(spark, "choose"),
+                                                play_counts=c.play_counts)
     return membership
 
 
@@ -260,51 +294,51 @@ def read_store(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/v={version}")
 
 
-def merge_batch(spark: SparkSession, table_dir: str, batch: str, counts: DataFrame) -> bool:
-    """Upsert one batch of ``(user_id, song_id, play_count)`` into the store:
-    counts add to existing keys, new keys are inserted.  Returns False (and
-    changes nothing) when the batch was already applied.
+def merge_batches(spark: SparkSession, table_dir: str, batches: list[str],
+                  counts: DataFrame) -> bool:
+    """Upsert ``(user_id, song_id, play_count)`` rows of new ``batches`` into
+    the store: counts add to existing keys, new keys are inserted.  Returns
+    False (and changes nothing) when one of the batches was already applied.
 
     The merged table is written as a new version, then a commit record naming
     every applied batch is written; readers only see committed versions, so a
     merge stopped half way leaves the table as it was.
     """
     version, applied = store_state(spark, table_dir)
-    if batch in applied:
+    if not batches or set(batches) & set(applied):
         return False
-    current = read_store(spark, table_dir)
-    merged = (current.join(counts.select("user_id", "song_id",
-                                         F.col("play_count").alias("__add")),
-                           ["user_id", "song_id"], "full_outer")
-              .select("user_id", "song_id",
-                      (F.coalesce("play_count", F.lit(0)) + F.coalesce("__add", F.lit(0)))
-                      .cast("long").alias("play_count")))
+    merged = (read_store(spark, table_dir)
+              .unionByName(counts.select("user_id", "song_id", "play_count"))
+              .groupBy("user_id", "song_id").agg(F.sum("play_count").alias("play_count")))
     merged.write.mode("overwrite").parquet(f"{table_dir}/v={version + 1}")
     fs.write_text(spark, f"{table_dir}/{LOG_DIR}/{version + 1}.json",
-                  json.dumps({"version": version + 1, "applied": applied + [batch]}))
+                  json.dumps({"version": version + 1, "applied": applied + batches}))
     return True
 
 
-def daily_batches(plays: DataFrame, staging_dir: str) -> list[tuple[str, DataFrame]]:
-    """Split valid plays into one count batch per play day (null day its own
-    batch).  Counts per (day, user, song) are computed in one pass and staged
-    partitioned by day, so each batch reads only its own partition."""
+def staged_batches(plays: DataFrame, staging_dir: str) -> tuple[DataFrame, list[str]]:
+    """Count valid plays per play day, stored by day, and name the days.
+
+    A day's name is text that begins with ``day``, so that an empty one differs
+    from a null one and none is taken for a number."""
     spark = plays.sparkSession
-    day = F.coalesce(F.col("play_date"), F.lit(NULL_BATCH)).alias("batch")
+    day = F.coalesce(F.concat(F.lit("day "), F.col("play_date")), F.lit(NULL_BATCH)).alias("batch")
     (pl.valid_plays(plays).groupBy(day, "user_id", "song_id")
      .agg(F.count(F.lit(1)).alias("play_count"))
      .write.mode("overwrite").partitionBy("batch").parquet(staging_dir))
-    staged = spark.read.parquet(staging_dir)
-    days = sorted(r["batch"] for r in staged.select("batch").distinct().collect())
-    return [(d, staged.where(F.col("batch") == d).drop("batch")) for d in days]
+    staged = spark.read.schema("user_id string, song_id string, play_count bigint, batch string"
+                               ).parquet(staging_dir)
+    return staged, sorted(r["batch"] for r in staged.select("batch").distinct().collect())
 
 
 def merge_play_counts(plays: DataFrame, table_dir: str) -> DataFrame:
-    """Merge every daily batch of ``plays`` into the store at ``table_dir`` and
-    return the stored table."""
+    """Merge the days of ``plays`` that the store at ``table_dir`` does not have
+    yet, all in one pass, and return the stored table."""
     spark = plays.sparkSession
-    for batch, counts in daily_batches(plays, f"{table_dir}/_staging"):
-        merge_batch(spark, table_dir, batch, counts)
+    staged, days = staged_batches(plays, f"{table_dir}/_staging")
+    applied = set(store_state(spark, table_dir)[1])
+    new = [day for day in days if day not in applied]
+    merge_batches(spark, table_dir, new, staged.where(F.col("batch").isin(new)))
     return read_store(spark, table_dir)
 
 

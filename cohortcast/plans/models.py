@@ -27,7 +27,7 @@ from cohortcast.sources.readers import read_play_log, table_path
 class LearnedCohorts:
     factors: DataFrame   # user_id, features (array<float>)
     scaled: DataFrame    # user_id, scaled (array<double>)
-    model: KMeansModel
+    model: KMeansModel | None
     centres: DataFrame   # cohort_id, centre (array<double>)
     cohorts: DataFrame   # user_id, cohort_id
 
@@ -36,7 +36,10 @@ def learn_factors(counts: DataFrame, implicit: bool = False, seed: int = 1,
                   rank: int = fx.ALS_RANK, max_iter: int = fx.ALS_ITERATIONS,
                   reg_param: float = fx.ALS_REGULARISATION,
                   alpha: float = fx.IMPLICIT_ALPHA) -> DataFrame:
-    """``(user_id, features)``: one taste vector per user of ``play_counts``."""
+    """``(user_id, features)``: one taste vector per user of ``play_counts``;
+    none without a play."""
+    if counts.isEmpty():
+        return counts.sparkSession.createDataFrame([], "user_id string, features array<float>")
     users = ix.user_index(counts)
     songs = ix.song_index(counts)
     triples = ix.rating_triples(counts, users, songs)
@@ -57,6 +60,10 @@ def learn_cohorts(counts: DataFrame, implicit: bool = False, k: int = fx.KMEANS_
     implicit feedback), z-scores, k-means centres and each user's cohort."""
     factors = learn_factors(counts, implicit=implicit, seed=als_seed, rank=rank)
     scaled = scale_factors(factors, rank)
+    if scaled.isEmpty():
+        spark = counts.sparkSession
+        return LearnedCohorts(factors, scaled, None, spark.createDataFrame([], fx.CENTRE_SCHEMA),
+                              spark.createDataFrame([], "user_id string, cohort_id int"))
     model = fx.fit_kmeans(scaled, "scaled", k=k, seed=seed)
     centres = fx.model_centres(model, counts.sparkSession)
     cohorts = fx.assign_cohorts(scaled, centres)
@@ -117,6 +124,8 @@ def k_sweep_wssse(spark: SparkSession, data_dir: str,
     """``(k, wssse)``: within-cohort squared distance for each k, all fitted on
     the same scaled vectors."""
     scaled = scale_factors(als_user_factors(spark, data_dir))
+    if scaled.isEmpty():
+        return spark.createDataFrame([], SWEEP_SCHEMA)
     rows = []
     for k in ks:
         model = fx.fit_kmeans(scaled, "scaled", k=k, seed=fx.KMEANS_SEED)

@@ -25,6 +25,7 @@ from cohortcast.operators import profiles as pf
 from cohortcast.operators import songs as sg
 from cohortcast.operators import targeting as tg
 from cohortcast.plans.campaign import Campaign
+from cohortcast.session import materialize
 from cohortcast.sources.readers import (read_clicks, read_notification_artists,
                                         read_play_log, read_table_inputs, table_path)
 
@@ -45,6 +46,10 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.play_counts(_plays(spark, data_dir))
 
 
+def _valid_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.valid_plays(_plays(spark, data_dir)).select("user_id", "song_id")
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song-artist pairs (documented reading) of the folder's metadata."""
     return sg.song_artist_pairs(read_table_inputs(spark, data_dir).song_lines)
@@ -137,7 +142,7 @@ def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener: plays, distinct songs and distinct catalogued artists."""
-    return pf.user_listening_profile(_counts(spark, data_dir), _pairs(spark, data_dir))
+    return pf.user_listening_profile(materialize(_counts(spark, data_dir)), _pairs(spark, data_dir))
 
 
 def artist_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,12 +166,12 @@ def uncatalogued_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimate of each artist's listeners, cheap enough to size
     audiences before a campaign."""
-    return pf.approx_artist_listeners(_counts(spark, data_dir), _pairs(spark, data_dir))
+    return pf.approx_artist_listeners(_valid_plays(spark, data_dir), _pairs(spark, data_dir))
 
 
 def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimate of each song's listeners."""
-    return pl.approx_song_listeners(_counts(spark, data_dir))
+    return pl.approx_song_listeners(_valid_plays(spark, data_dir))
 
 
 # ----------------------------------------------------------------- cohorts
@@ -180,7 +185,7 @@ def rule_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members per cohort, and how many of them have a catalogued play."""
     c = campaign(spark, data_dir)
-    return coh.cohort_sizes(c.cohorts, c.play_counts, c.pairs, c.cohort_bound)
+    return coh.cohort_sizes(c.cohorts, c.play_counts, c.pairs)
 
 
 def cohort_artist_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +211,7 @@ def merged_artist_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cohorts sharing a top artist merged into one audience per
     artist, as the specification asks."""
     c = campaign(spark, data_dir)
-    return tg.merged_artist_audiences(c.tops, c.cohorts, c.cohort_bound)
+    return tg.merged_artist_audiences(c.tops, c.cohorts)
 
 
 def membership_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +317,7 @@ def holdout_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     not have learned from."""
     c = campaign(spark, data_dir)
     later = ev.clicks_after_plays(c.valid_clicks_documented, c.plays)
-    return ev.notification_ctr_documented(c.reach, c.cohorts, later, c.cohort_bound)
+    return ev.notification_ctr_documented(c.reach, c.cohorts, later)
 
 
 def cohort_ctr(spark: SparkSession, data_dir: str) -> DataFrame:

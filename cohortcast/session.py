@@ -36,18 +36,19 @@ def local_session(app_name: str = "cohortcast", cores: str = "*",
     return builder.getOrCreate()
 
 
-def cluster_settings(input_bytes: int, executor_cores: int) -> dict[str, str]:
+def cluster_settings(input_bytes: int, executor_cores: int,
+                     max_partitions: int = 131072) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on a cluster
     with ``executor_cores`` cores in total.
 
     Scans read 512 MB splits.  Shuffles start with about one partition per GB
     of input - the first shuffle already follows map-side aggregation - at
-    least two per core and at most 32768, so the driver's map-output tracking
-    stays small; adaptive execution then coalesces small partitions towards
+    least two per core and at most ``max_partitions``, which bounds the driver's
+    map-output tracking; adaptive execution then coalesces small partitions towards
     256 MB and splits skewed ones.  Streaming state lives in RocksDB so large
     per-key state does not sit on the JVM heap.
     """
-    partitions = min(32768, max(executor_cores * 2, -(-input_bytes // (1 << 30))))
+    partitions = min(max_partitions, max(executor_cores * 2, -(-input_bytes // (1 << 30))))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(512 << 20),

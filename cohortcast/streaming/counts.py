@@ -25,6 +25,7 @@ from cohortcast.operators import evaluation as ev
 from cohortcast.operators import plays as pl
 from cohortcast.plans.campaign import Campaign
 from cohortcast.session import materialize, new_work_dir
+from cohortcast.sources import fs
 from cohortcast.sources.readers import (CLICK_SCHEMA, PLAY_SCHEMA, read_inputs,
                                         read_notification_artists, table_path)
 
@@ -43,6 +44,12 @@ def read_stream(spark: SparkSession, location: str, schema: StructType, fmt: str
     return reader.parquet(location)
 
 
+def only(path: str) -> str:
+    """A glob that matches ``path`` and nothing else: a stream reads a single
+    file only through a glob."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def start_to_sink(stream: DataFrame, sink_dir: str, checkpoint_dir: str, output_mode: str,
                   processing_time: str | None = None) -> StreamingQuery:
     """Start the query, writing micro-batch ``i`` to ``<sink>/batch=i``
@@ -67,19 +74,17 @@ def run_to_sink(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
 def latest_totals(spark: SparkSession, sink_dir: str, keys: list[str], value: str,
                   schema: str) -> DataFrame:
     """The newest ``value`` of every key across all written micro-batches."""
-    try:
-        written = spark.read.parquet(sink_dir)
-    except Exception:
+    if not fs.exists(spark, sink_dir):
         return spark.createDataFrame([], schema)
+    written = spark.read.parquet(sink_dir)
     return written.groupBy(*keys).agg(F.max_by(value, BATCH).alias(value))
 
 
 def appended_rows(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     """Every row appended by the written micro-batches."""
-    try:
-        return spark.read.parquet(sink_dir).drop(BATCH)
-    except Exception:
+    if not fs.exists(spark, sink_dir):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(sink_dir).drop(BATCH)
 
 
 # ------------------------------------------------------------- play counts
@@ -100,7 +105,7 @@ def read_play_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
 def play_counts_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play counts kept by a streaming query over the play log's files."""
     work = new_work_dir(spark, "play_counts_stream")
-    plays = read_stream(spark, table_path(data_dir, "play_log") + "*", PLAY_SCHEMA)
+    plays = read_stream(spark, only(table_path(data_dir, "play_log")), PLAY_SCHEMA)
     stream_play_counts(plays, f"{work}/sink", f"{work}/checkpoint")
     return read_play_counts(spark, f"{work}/sink")
 
@@ -132,7 +137,7 @@ def read_click_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
 def click_counts_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click totals kept by a streaming query over the click files."""
     work = new_work_dir(spark, "click_counts_stream")
-    clicks = read_stream(spark, table_path(data_dir, "notify_clicks") + "*", CLICK_SCHEMA)
+    clicks = read_stream(spark, only(table_path(data_dir, "notify_clicks")), CLICK_SCHEMA)
     artists = read_notification_artists(spark, table_path(data_dir, "notify_artists"), "parquet")
     stream_click_counts(clicks, artists, f"{work}/sink", f"{work}/checkpoint")
     return read_click_counts(spark, f"{work}/sink")
@@ -184,7 +189,7 @@ def notification_ctr_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
                          table_path(data_dir, "notify_artists"),
                          table_path(data_dir, "notify_clicks"), fmt="parquet")
     campaign = Campaign(inputs)
-    clicks = read_stream(spark, table_path(data_dir, "notify_clicks") + "*", CLICK_SCHEMA)
+    clicks = read_stream(spark, only(table_path(data_dir, "notify_clicks")), CLICK_SCHEMA)
     stream_clickers(clicks, campaign, f"{work}/sink", f"{work}/checkpoint")
     return read_live_ctr(spark, campaign, f"{work}/sink")
 

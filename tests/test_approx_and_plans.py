@@ -49,11 +49,11 @@ def test_play_scan_is_pruned_and_filtered(spark):
     assert counts.columns == ["song_id", "plays", "listeners"]
 
 
-def test_per_cohort_tables_are_broadcast_only_with_a_bound(spark):
-    inputs = read_table_inputs(spark, data_dir("sf0.001"))
-    bounded = Campaign(inputs)
-    logical = bounded.membership_documented._jdf.queryExecution().analyzed().toString()
-    assert "strategy=broadcast" in logical
-    unbounded = Campaign(inputs, cohorts=bounded.cohorts)
-    logical = unbounded.membership_documented._jdf.queryExecution().analyzed().toString()
-    assert "strategy=broadcast" not in logical
+def test_small_per_cohort_tables_are_broadcast(spark):
+    plan = physical_plan(Campaign(read_table_inputs(spark, data_dir("sf0.001"))).membership_documented)
+    assert "BroadcastHashJoin" in plan
+
+
+def test_profile_aggregates_the_log_once(spark):
+    plan = physical_plan(reports.user_listening_profile(spark, data_dir("sf0.001")))
+    assert "play_log.parquet" not in plan

@@ -140,11 +140,10 @@ def test_merge_is_idempotent_and_order_free(spark):
         spark, readers.table_path(data_dir("odd"), "play_log"), "parquet")
     expected = sorted(tuple(r) for r in pl.play_counts(plays).collect())
     store = os.path.join(scratch(), "store")
-    batches = jobs.daily_batches(plays, os.path.join(scratch(), "staging"))
-    for name, counts in reversed(batches):
-        assert jobs.merge_batch(spark, store, name, counts)
-    name, counts = batches[0]
-    assert not jobs.merge_batch(spark, store, name, counts)
+    staged, days = jobs.staged_batches(plays, os.path.join(scratch(), "staging"))
+    for day in reversed(days):
+        assert jobs.merge_batches(spark, store, [day], staged.where(staged.batch == day))
+    assert not jobs.merge_batches(spark, store, days[:1], staged.where(staged.batch == days[0]))
     assert sorted(tuple(r) for r in jobs.read_store(spark, store).collect()) == expected
 
 
@@ -195,5 +194,6 @@ def test_command_line_job_on_csv_exports(spark):
 
 def test_cluster_settings_clamp_partitions():
     assert cluster_settings(10 << 40, 1000)["spark.sql.shuffle.partitions"] == "10240"
-    assert cluster_settings(1 << 50, 1000)["spark.sql.shuffle.partitions"] == "32768"
+    assert cluster_settings(1 << 50, 1000)["spark.sql.shuffle.partitions"] == "131072"
+    assert cluster_settings(1 << 50, 1000, 5000)["spark.sql.shuffle.partitions"] == "5000"
     assert cluster_settings(1 << 20, 64)["spark.sql.shuffle.partitions"] == "128"
