@@ -5,10 +5,11 @@
    weighted five-word shingles; texts that agree on a whole band of samples
    share a bucket.
 3. In every bucket all members are compared with the one of lowest id, by the
-   weighted Jaccard similarity of their whole texts.  Those that
-   fail are dealt into finer buckets, of texts that agree on one more band,
-   and compared there, until none are left that share a bucket.
-4. Connected components of the similar pairs are the classes.
+   weighted Jaccard similarity of their whole texts.  Connected
+   components of the similar pairs are the classes.
+4. Members outside the class of their bucket's first one are dealt into finer
+   buckets, of texts that agree on one more band, and compared there, until no
+   two of them share a bucket.
 
 A bucket of unlike texts, such as pages that share a long passage, so costs a
 few comparisons per member, not one per pair.
@@ -46,8 +47,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
     sampled = materialize(_sampled(docs, idf, bands, rows), "samples")
     copies = (sampled.filter("doc_id IS NOT NULL AND digest IS NOT NULL")
               .groupBy("digest").agg(F.min("doc_id").alias("first_id")))
-    links = _similar_pairs(docs, sampled, copies, idf, similarity)
-    classes = connected_components(links)
+    classes = _classes_of_texts(docs, sampled, copies, idf, similarity)
     return (sampled.select("doc_id", "digest").join(copies, "digest", "left")
             .join(classes, F.col("first_id") == F.col("node"), "left")
             .select("doc_id", F.coalesce("component", "first_id", "doc_id").alias("class_id")))
@@ -110,9 +110,9 @@ def _sampled(docs: DataFrame, idf: np.ndarray, bands: int, rows: int) -> DataFra
     return docs.mapInArrow(sample, "doc_id long, digest binary, keys array<long>")
 
 
-def _similar_pairs(docs: DataFrame, sampled: DataFrame, copies: DataFrame,
-                   idf: np.ndarray, similarity: float) -> DataFrame:
-    """``(a, b)``: pairs of different texts found similar."""
+def _classes_of_texts(docs: DataFrame, sampled: DataFrame, copies: DataFrame,
+                      idf: np.ndarray, similarity: float) -> DataFrame:
+    """``(node, component)`` for the different texts that are like others."""
     sampled = materialize(sampled.join(copies.select("first_id"), F.col("doc_id") == F.col("first_id"),
                                        "left_semi").select("doc_id", "keys")
                           .dropDuplicates(["doc_id"]), "texts-once")
@@ -120,22 +120,31 @@ def _similar_pairs(docs: DataFrame, sampled: DataFrame, copies: DataFrame,
     texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                         .dropDuplicates(["doc_id"]), "bucket-texts")
     compared = docs.sparkSession.createDataFrame([], "doc_id long, anchor long, similarity double")
+    classes = docs.sparkSession.createDataFrame([], "node long, component long")
     while not members.isEmpty():
         anchors = members.groupBy("key").agg(F.min("doc_id").alias("anchor"))
         others = members.join(anchors, "key").filter("doc_id <> anchor")
         pairs = (others.select("doc_id", "anchor").distinct()
                  .join(compared, ["doc_id", "anchor"], "left_anti"))
         compared = compared.union(materialize(_compared(pairs, texts, idf), "similarities"))
-        unlike = others.join(compared.filter(F.col("similarity") < similarity),
-                             ["doc_id", "anchor"], "left_semi")
+        classes = connected_components(compared.filter(F.col("similarity") >= similarity).select(
+            F.col("doc_id").alias("a"), F.col("anchor").alias("b")))
         # What agrees on one more band stays together in the next round.
         members = _shared_buckets(
-            unlike.join(sampled, "doc_id")
+            _apart(others, classes).join(sampled, "doc_id")
             .select("doc_id", "key", "band", F.posexplode("keys").alias("next", "finer"))
             .filter("next > band")
             .select("doc_id", F.col("next").alias("band"), F.xxhash64("key", "finer").alias("key")))
-    return (compared.filter(F.col("similarity") >= similarity)
-            .select(F.col("doc_id").alias("a"), F.col("anchor").alias("b")))
+    return classes
+
+
+def _apart(others: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members that are not in the class of their bucket's anchor."""
+    own = classes.select(F.col("node").alias("doc_id"), F.col("component").alias("own"))
+    first = classes.select(F.col("node").alias("anchor"), F.col("component").alias("first"))
+    return (others.join(own, "doc_id", "left").join(first, "anchor", "left")
+            .filter(F.coalesce("own", "doc_id") != F.coalesce("first", "anchor"))
+            .select("doc_id", "key", "band"))
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
