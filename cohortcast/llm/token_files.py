@@ -68,6 +68,19 @@ def unpack_block(data: memoryview, n: int) -> np.ndarray:
     return ids + np.uint32(low)
 
 
+class PieceIds(dict):
+    """Token ids of pieces of text as bytes, each asked of the tokenizer once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+
 class Encoder:
     """Token ids of whole texts as little-endian 32-bit integers.
 
@@ -77,23 +90,18 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
+        self.known = PieceIds(self.tokenizer)
         # Names of special tokens stand for one id each and are never cut.
         names = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, names)) or "(?!)")
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        pieces = [[text] if self.special.search(text) else _PIECE.findall(text)
-                  for text in (text or "" for text in texts)]
-        new = list(set().union(*pieces) - self.known.keys())
-        if len(self.known) + len(new) > _KNOWN_PIECES:
-            self.known.clear()
-            new = list(set().union(*pieces))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return (b"".join(map(self.known.__getitem__, text)) for text in pieces)
+        for text in texts:
+            text = text or ""
+            pieces = [text] if self.special.search(text) else _PIECE.findall(text)
+            yield b"".join(map(self.known.__getitem__, pieces))
+            if len(self.known) > _KNOWN_PIECES:
+                self.known.clear()
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
