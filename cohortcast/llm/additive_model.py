@@ -66,6 +66,20 @@ def _tree(gradient: np.ndarray, weight: np.ndarray, leaves: int, smooth: float)
     return out
 
 
+def _pair_tree(gradient: np.ndarray, weight: np.ndarray, smooth: float) -> np.ndarray:
+    """One value per cell: a cut of the first feature, then one of the second
+    on either side of it, chosen together, as neither may help alone."""
+    best, chosen = -1.0, np.zeros_like(gradient)
+    for cut in range(1, len(gradient)):
+        values = np.zeros_like(gradient)
+        for side in (slice(None, cut), slice(cut, None)):
+            values[side] = _tree(gradient[side].sum(0), weight[side].sum(0), 2, smooth)
+        gain = (2 * values * gradient - values**2 * weight).sum()
+        if gain > best:
+            best, chosen = gain, values
+    return chosen
+
+
 def fit_additive_model(features: np.ndarray, labels: np.ndarray, rounds: int = 150,
                        rate: float = 0.2, leaves: int = 4, n_pairs: int = 5,
                        smooth: float = 5.0) -> AdditiveModel:
@@ -109,12 +123,7 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray, rounds: int = 1
     for _ in range(rounds // 3):
         for pair, table in model.pairs.items():
             g, w = (np.bincount(cells[pair], x, PAIR_BINS**2).reshape(table.shape) for x in unexplained())
-            # A tree on the first feature, then one on the second in each half.
-            rows = _tree(g.sum(1), w.sum(1), 2, smooth)
-            change = np.zeros_like(table)
-            for value in np.unique(rows):
-                half = rows == value
-                change[half] = _tree(g[half].sum(0), w[half].sum(0), 2, smooth)
+            change = _pair_tree(g, w, smooth)
             table += rate * change
             total += rate * change.ravel()[cells[pair]]
     return model
