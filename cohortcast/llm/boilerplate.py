@@ -17,7 +17,9 @@ ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'"
 
 def page_text(html: Column) -> Column:
     """The text of an HTML page, one line per block element."""
-    text = F.regexp_replace(F.translate(html, "\r\n", "  "), f"(?is){HIDDEN}|{BREAKS}", "\n")
+    for end in "\r\n":
+        html = F.replace(html, F.lit(end), F.lit(" "))
+    text = F.regexp_replace(html, f"(?is){HIDDEN}|{BREAKS}", "\n")
     text = F.regexp_replace(text, "<[^>]*>", "")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
@@ -56,4 +58,4 @@ def drop_site_lines(pages: DataFrame, max_ratio: float = 0.02,
                     F.coalesce(F.size(F.filter(
                         lines, lambda x: F.array_contains("dropped", x))), F.lit(0))
                     .alias("n_dropped"),
-                    without_lines(F.col("text"), F.col("dropped")).alias("text")))
+                    without_lines(F.col("text"), F.col("dropped"), F.col("lines")).alias("text")))

@@ -63,9 +63,10 @@ def lines_to_drop(docs: DataFrame, frequent: DataFrame) -> DataFrame:
             .groupBy("document").agg(F.collect_set("line").alias("dropped")))
 
 
-def without_lines(text: Column, dropped: Column) -> Column:
+def without_lines(text: Column, dropped: Column, hashes: Column | None = None) -> Column:
     """The text without the lines whose hash is in ``dropped``; a null
-    ``dropped`` leaves it as it is."""
-    kept = F.filter(split_lines(text),
-                    lambda x: ~F.coalesce(F.array_contains(dropped, line_hash(x)), F.lit(False)))
+    ``dropped`` leaves it as it is.  ``hashes`` are the text's
+    :func:`line_hashes`, where they are known already."""
+    kept = F.filter(split_lines(text), lambda x, i: ~F.coalesce(F.array_contains(
+        dropped, line_hash(x) if hashes is None else F.get(hashes, i)), F.lit(False)))
     return F.when(dropped.isNull(), text).otherwise(F.array_join(kept, "\n"))
