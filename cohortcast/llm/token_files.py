@@ -18,6 +18,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,12 @@ class Encoder:
                 self.known.clear()
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a worker process, with what it has learned."""
+    return Encoder(tokenizer)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                       file_bytes: int = 32 << 20) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) into token files under ``folder``.
@@ -123,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         task = TaskContext.get()
         target, root = fs.FileSystem.from_uri(folder)
         path = f"{root}/ids-{task.partitionId():06d}-{task.taskAttemptId()}.pfor"
-        encoder, doc_ids, lengths, starts = Encoder(tokenizer), [], [], []
+        encoder, doc_ids, lengths, starts = shared_encoder(tokenizer), [], [], []
         end, rest = np.array([end_id], "<u4").tobytes(), b""
         target.create_dir(root)
         with target.open_output_stream(path) as out:
