@@ -4,12 +4,12 @@
 2. Every remaining text draws consistent weighted samples of its TF-IDF
    weighted five-word shingles; texts that agree on a whole band of samples
    share a bucket.
-3. In every bucket all members are compared with the one of lowest id, by the
-   weighted Jaccard similarity of their whole texts.  Connected
-   components of the similar pairs are the classes.
-4. Members outside the class of their bucket's first one are dealt into finer
+3. In every bucket all members are compared with the most central one, which
+   shares its buckets with the most texts, by the weighted Jaccard similarity of
+   their whole texts.  Connected components of the similar pairs are the classes.
+4. Members outside the class of their bucket's centre are dealt into finer
    buckets, of texts that agree on one more band, and compared there, until no
-   two of them share a bucket.
+   bucket holds texts of two classes.
 
 A bucket of unlike texts, such as pages that share a long passage, so costs a
 few comparisons per member, not one per pair.
@@ -116,41 +116,59 @@ def _classes_of_texts(docs: DataFrame, sampled: DataFrame, copies: DataFrame,
     sampled = materialize(sampled.join(copies.select("first_id"), F.col("doc_id") == F.col("first_id"),
                                        "left_semi").select("doc_id", "keys")
                           .dropDuplicates(["doc_id"]), "texts-once")
-    members = _shared_buckets(sampled.select("doc_id", F.posexplode("keys").alias("band", "key")))
+    members = _mixed_buckets(sampled.select("doc_id", F.posexplode("keys").alias("band", "key"),
+                                            F.col("doc_id").alias("own")))
     texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                         .dropDuplicates(["doc_id"]), "bucket-texts")
     compared = docs.sparkSession.createDataFrame([], "doc_id long, anchor long, similarity double")
     classes = docs.sparkSession.createDataFrame([], "node long, component long")
     while not members.isEmpty():
-        anchors = members.groupBy("key").agg(F.min("doc_id").alias("anchor"))
-        others = members.join(anchors, "key").filter("doc_id <> anchor")
+        others = (members.join(_centres(members), "key").filter("own <> anchor_own")
+                  .select("doc_id", "band", "key", "anchor"))
         pairs = (others.select("doc_id", "anchor").distinct()
                  .join(compared, ["doc_id", "anchor"], "left_anti"))
-        compared = compared.union(materialize(_compared(pairs, texts, idf), "similarities"))
-        classes = connected_components(compared.filter(F.col("similarity") >= similarity).select(
-            F.col("doc_id").alias("a"), F.col("anchor").alias("b")))
+        found = materialize(_compared(pairs, texts, idf), "similarities")
+        compared = compared.union(found)
+        if not found.filter(F.col("similarity") >= similarity).isEmpty():
+            classes = materialize(connected_components(
+                compared.filter(F.col("similarity") >= similarity)
+                .select(F.col("doc_id").alias("a"), F.col("anchor").alias("b"))), "classes")
         # What agrees on one more band stays together in the next round.
-        members = _shared_buckets(
+        later = F.slice("keys", F.col("band") + 2, F.size("keys"))
+        members = _mixed_buckets(
             _apart(others, classes).join(sampled, "doc_id")
-            .select("doc_id", "key", "band", F.posexplode("keys").alias("next", "finer"))
-            .filter("next > band")
-            .select("doc_id", F.col("next").alias("band"), F.xxhash64("key", "finer").alias("key")))
+            .select("doc_id", "key", "band", "own", F.posexplode(later).alias("step", "finer"))
+            .select("doc_id", (F.col("band") + 1 + F.col("step")).alias("band"),
+                    F.xxhash64("key", "finer").alias("key"), "own"))
     return classes
 
 
-def _apart(others: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members that are not in the class of their bucket's anchor."""
-    own = classes.select(F.col("node").alias("doc_id"), F.col("component").alias("own"))
-    first = classes.select(F.col("node").alias("anchor"), F.col("component").alias("first"))
-    return (others.join(own, "doc_id", "left").join(first, "anchor", "left")
-            .filter(F.coalesce("own", "doc_id") != F.coalesce("first", "anchor"))
-            .select("doc_id", "key", "band"))
+def _centres(members: DataFrame) -> DataFrame:
+    """``(key, anchor, anchor_own)``: every bucket's most central text and its class."""
+    weights = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    best = F.max(F.struct("weight", (-F.col("doc_id")).alias("first"), "doc_id", "own"))
+    return (members.join(weights, "doc_id").groupBy("key").agg(best.alias("best"))
+            .select("key", F.col("best.doc_id").alias("anchor"),
+                    F.col("best.own").alias("anchor_own")))
 
 
-def _shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows of ``members`` whose bucket has other members too."""
-    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return materialize(members.join(shared, "key", "left_semi"), "buckets")
+def _apart(others: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members that are not in the class of their bucket's centre, with their own."""
+    own = classes.select(F.col("node").alias("doc_id"), F.col("component").alias("own"))
+    centre = classes.select(F.col("node").alias("anchor"), F.col("component").alias("centre"))
+    return (others.join(own, "doc_id", "left").join(centre, "anchor", "left")
+            .withColumn("own", F.coalesce("own", "doc_id"))
+            .filter(F.col("own") != F.coalesce("centre", "anchor"))
+            .select("doc_id", "key", "band", "own"))
+
+
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` whose bucket has texts of several classes, with
+    ``n``, the bucket's size."""
+    mixed = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("low"),
+                                        F.max("own").alias("high"))
+             .filter("low < high").select("key", "n"))
+    return materialize(members.join(mixed, "key"), "buckets")
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
