@@ -14,14 +14,17 @@ batch at a time; each merge is recorded, so re-applying a batch is a no-op.
 from __future__ import annotations
 
 import json
+import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cohortcast.operators import factors as fx
-from cohortcast.operators.evaluation import mean_top_ctr
+from cohortcast.operators.evaluation import mean_top_ctr, valid_clicks
 from cohortcast.operators import plays as pl
+from cohortcast.operators.targeting import complete_notification_artists
 from cohortcast.plans import reports
 from cohortcast.plans.campaign import Campaign
 from cohortcast.plans.models import learn_cohorts, write_cohort_table
@@ -31,6 +34,8 @@ from cohortcast.sources import sinks
 from cohortcast.sources.readers import (CampaignInputs, read_inputs, read_play_log,
                                         read_table_inputs, table_path)
 
+log = logging.getLogger(__name__)
+
 COHORTS_DIR = "cohorts"
 TARGETS_DIR = "targets"
 MEAN_CTR_DIR = "MeanCTR"
@@ -116,6 +121,30 @@ def require_free_outputs(spark: SparkSession, out_dir: str, stages: tuple[str, .
             raise FileExistsError(f"{path} exists; ask for overwriting to replace it")
 
 
+def preflight(inputs: CampaignInputs) -> DataFrame:
+    """``(input_table, total_rows, usable_rows, ready)``: one row per input of the
+    campaign job; an input without a usable row is not ready."""
+    names = inputs.notification_artists
+    usable = {
+        "play_log": (inputs.plays, pl.valid_plays(inputs.plays)),
+        "song_meta_lines": (inputs.song_lines, inputs.song_lines.where(
+            F.exists(F.slice(F.split("line", ","), 2, 1 << 30), lambda x: x != ""))),
+        "notify_artists": (names, complete_notification_artists(names)),
+        "notify_clicks": (inputs.clicks, valid_clicks(inputs.clicks, names)),
+    }
+    rows = [table.agg(F.count(F.lit(1)).alias("total_rows"))
+            .join(good.agg(F.count(F.lit(1)).alias("usable_rows")))  # one row each
+            .select(F.lit(name).alias("input_table"), "total_rows", "usable_rows",
+                    (F.col("usable_rows") > 0).alias("ready"))
+            for name, (table, good) in usable.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def campaign_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the folder's tables hold what a campaign run needs."""
+    return preflight(read_table_inputs(spark, data_dir))
+
+
 def run_campaign(inputs: CampaignInputs, out_dir: str, mode: str = "compat",
                  save_mode: str = "errorifexists", implicit: bool | None = None,
                  k: int = fx.KMEANS_K, seed: int = fx.KMEANS_SEED,
@@ -141,6 +170,8 @@ def run_campaign(inputs: CampaignInputs, out_dir: str, mode: str = "compat",
     use_implicit = (mode == "documented") if implicit is None else implicit
     if save_mode != "overwrite":
         require_free_outputs(spark, out_dir, stages)
+    for row in preflight(inputs).where("NOT ready").collect():
+        log.warning("%s has no usable row among %d", row["input_table"], row["total_rows"])
     with work_scope() as created:
         try:
             counts = materialize(pl.play_counts(inputs.plays))
@@ -357,3 +388,14 @@ SELECT notification_id AS notifyId, sent AS UserSendCount, clicked AS click_cnt,
 FROM compat_top ORDER BY rank""")
 WRITE_RECIPIENT_FOLDERS_SQL = f"""SELECT notification_id AS notifyId, user_id AS UserId,
        artist_id AS artistIds FROM ({reports.RECIPIENTS_REPORT_SQL})"""
+CAMPAIGN_PREFLIGHT_SQL = reports._with(reports._TARGETING, """
+SELECT *, usable_rows > 0 AS ready FROM (
+    SELECT 'play_log' AS input_table, COUNT(*) AS total_rows,
+           (SELECT COUNT(*) FROM valid_plays) AS usable_rows FROM play_log
+    UNION ALL
+    SELECT 'song_meta_lines', COUNT(*),
+           COUNT(*) FILTER (WHERE regexp_matches(line, '^[^,]*,.*[^,]')) FROM song_meta_lines
+    UNION ALL
+    SELECT 'notify_artists', COUNT(*), (SELECT COUNT(*) FROM notify_rows) FROM notify_artists
+    UNION ALL
+    SELECT 'notify_clicks', COUNT(*), (SELECT COUNT(*) FROM valid_clicks) FROM notify_clicks)""")

@@ -159,6 +159,27 @@ def cohort_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_agreement(explicit, implicit)
 
 
+#: First and last day of the two play windows that are compared.
+STABILITY_WINDOWS = (("20260302", "20260315"), ("20260316", "20260329"))
+
+
+def cohort_stability(spark: SparkSession, data_dir: str,
+                     windows: tuple[tuple[str, str], ...] = STABILITY_WINDOWS) -> DataFrame:
+    """``(users, ari)``: how much learned cohorts move over time, as the adjusted
+    Rand index between the written cohort tables of two consecutive play windows.
+    Plays without an eight-digit date are in neither window."""
+    plays = read_play_log(spark, table_path(data_dir, "play_log"), "parquet")
+    tables = []
+    for first, last in windows:
+        window = plays.where(F.col("play_date").rlike(r"\A[0-9]{8}\z")
+                             & F.col("play_date").between(first, last))
+        learned = learn_cohorts(materialize(pl.play_counts(window)))
+        tables.append(write_cohort_table(learned.cohorts, new_work_dir(spark, "cohorts")))
+    return cohort_agreement(*tables).select(
+        F.coalesce("users", F.lit(0).cast("long")).alias("users"),
+        F.col("adjusted_rand_index").alias("ari"))
+
+
 # ---------------------------------------------------------------- embeddings
 
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

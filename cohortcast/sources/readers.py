@@ -25,6 +25,7 @@ PLAY_SCHEMA = _strings("user_id", "played_at", "song_id", "play_date")
 SONG_LINE_SCHEMA = _strings("line")
 NOTIFICATION_ARTIST_SCHEMA = _strings("notification_id", "artist_id")
 CLICK_SCHEMA = _strings("notification_id", "user_id", "click_date")
+SEND_SCHEMA = _strings("notification_id", "user_id", "sent_at")
 
 Location = str | Sequence[str]
 
@@ -77,6 +78,11 @@ def read_clicks(spark: SparkSession, location: Location, fmt: str = "csv") -> Da
     return read_delimited(spark, location, CLICK_SCHEMA, fmt)
 
 
+def read_sends(spark: SparkSession, location: Location, fmt: str = "csv") -> DataFrame:
+    """Every push as logged: ``notification_id, user_id, sent_at`` as text."""
+    return read_delimited(spark, location, SEND_SCHEMA, fmt)
+
+
 @dataclass(frozen=True)
 class CampaignInputs:
     """The four raw inputs of a campaign, exactly as read."""

@@ -11,7 +11,8 @@ import pytest
 
 from cohortcast.session import local_session
 
-TABLES = ("play_log", "song_meta_lines", "notify_artists", "notify_clicks", "embeddings")
+TABLES = ("play_log", "song_meta_lines", "notify_artists", "notify_clicks", "notify_sends",
+          "embeddings")
 
 
 def data_root() -> str:
