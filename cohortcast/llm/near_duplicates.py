@@ -133,10 +133,12 @@ def _classes_of_texts(docs: DataFrame, sampled: DataFrame, copies: DataFrame,
             classes = materialize(connected_components(
                 compared.filter(F.col("similarity") >= similarity)
                 .select(F.col("doc_id").alias("a"), F.col("anchor").alias("b"))), "classes")
-        # What agrees on one more band stays together in the next round.
+        # What agrees on one more band stays together in the next round.  A text
+        # that is alone now has been compared with all others of its bucket.
+        left = _mixed_buckets(_apart(others, classes)).drop("n")
         later = F.slice("keys", F.col("band") + 2, F.size("keys"))
         members = _mixed_buckets(
-            _apart(others, classes).join(sampled, "doc_id")
+            left.join(sampled, "doc_id")
             .select("doc_id", "key", "band", "own", F.posexplode(later).alias("step", "finer"))
             .select("doc_id", (F.col("band") + 1 + F.col("step")).alias("band"),
                     F.xxhash64("key", "finer").alias("key"), "own"))
