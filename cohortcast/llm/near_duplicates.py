@@ -7,12 +7,12 @@
 3. In every bucket all members are compared with the most central one, which
    shares its buckets with the most texts, by the weighted Jaccard similarity of
    their whole texts.  Connected components of the similar pairs are the classes.
-4. Members outside the class of their bucket's centre are dealt into finer
-   buckets, of texts that agree on one more band, and compared there, until no
-   bucket holds texts of two classes.
+4. Members outside the class of their bucket's centre are compared with all
+   others of the bucket, many at once, and the classes they link are joined.
 
-A bucket of unlike texts, such as pages that share a long passage, so costs a
-few comparisons per member, not one per pair.
+One minus the similarity is a distance, so two texts whose distances to the
+centre differ by more than similar texts may be apart need no comparison.  Every
+other pair that shares a bucket is compared or already in one class.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from cohortcast.llm import shingles
 from cohortcast.llm.components import connected_components
 from cohortcast.session import materialize
 
+#: So many texts of a bucket are compared with as many others at once.
+BLOCK = 256
+
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int = 12,
                            rows: int = 4) -> DataFrame:
@@ -116,61 +119,95 @@ def _classes_of_texts(docs: DataFrame, sampled: DataFrame, copies: DataFrame,
     sampled = materialize(sampled.join(copies.select("first_id"), F.col("doc_id") == F.col("first_id"),
                                        "left_semi").select("doc_id", "keys")
                           .dropDuplicates(["doc_id"]), "texts-once")
-    members = _mixed_buckets(sampled.select("doc_id", F.posexplode("keys").alias("band", "key"),
-                                            F.col("doc_id").alias("own")))
+    members = _shared_buckets(sampled.select("doc_id", F.explode("keys").alias("key")))
     texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                         .dropDuplicates(["doc_id"]), "bucket-texts")
-    compared = docs.sparkSession.createDataFrame([], "doc_id long, anchor long, similarity double")
-    classes = docs.sparkSession.createDataFrame([], "node long, component long")
-    while not members.isEmpty():
-        others = (members.join(_centres(members), "key").filter("own <> anchor_own")
-                  .select("doc_id", "band", "key", "anchor"))
-        pairs = (others.select("doc_id", "anchor").distinct()
-                 .join(compared, ["doc_id", "anchor"], "left_anti"))
-        found = materialize(_compared(pairs, texts, idf), "similarities")
-        compared = compared.union(found)
-        if not found.filter(F.col("similarity") >= similarity).isEmpty():
-            classes = materialize(connected_components(
-                compared.filter(F.col("similarity") >= similarity)
-                .select(F.col("doc_id").alias("a"), F.col("anchor").alias("b"))), "classes")
-        # What agrees on one more band stays together in the next round.  A text
-        # that is alone now has been compared with all others of its bucket.
-        left = _mixed_buckets(_apart(others, classes)).drop("n")
-        later = F.slice("keys", F.col("band") + 2, F.size("keys"))
-        members = _mixed_buckets(
-            left.join(sampled, "doc_id")
-            .select("doc_id", "key", "band", "own", F.posexplode(later).alias("step", "finer"))
-            .select("doc_id", (F.col("band") + 1 + F.col("step")).alias("band"),
-                    F.xxhash64("key", "finer").alias("key"), "own"))
-    return classes
+    members = members.join(_centres(members), "key")
+    pairs = members.filter("doc_id <> anchor").select("doc_id", "anchor").distinct()
+    compared = materialize(_compared(pairs, texts, idf), "similarities")
+    classes = materialize(connected_components(
+        compared.filter(F.col("similarity") >= similarity)
+        .select(F.col("doc_id").alias("a"), F.col("anchor").alias("b"))), "classes")
+    links = materialize(_links_in_blocks(_open_members(members, compared, classes, similarity),
+                                         texts, idf, similarity), "links")
+    if links.isEmpty():
+        return classes
+    return connected_components(links.union(classes.select("node", "component")))
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` whose bucket has several texts, with ``n``, the
+    bucket's size."""
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return materialize(members.join(shared, "key"), "buckets")
 
 
 def _centres(members: DataFrame) -> DataFrame:
-    """``(key, anchor, anchor_own)``: every bucket's most central text and its class."""
+    """``(key, anchor)``: every bucket's most central text."""
     weights = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    best = F.max(F.struct("weight", (-F.col("doc_id")).alias("first"), "doc_id", "own"))
+    best = F.max(F.struct("weight", (-F.col("doc_id")).alias("first"), "doc_id"))
     return (members.join(weights, "doc_id").groupBy("key").agg(best.alias("best"))
-            .select("key", F.col("best.doc_id").alias("anchor"),
-                    F.col("best.own").alias("anchor_own")))
+            .select("key", F.col("best.doc_id").alias("anchor")))
+
 
+def _open_members(members: DataFrame, compared: DataFrame, classes: DataFrame,
+                  similarity: float) -> DataFrame:
+    """``(key, doc_id, own, outside, n_outside, n_inside)``: the members that may
+    be similar to one of another class with which they were not compared.
 
-def _apart(others: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members that are not in the class of their bucket's centre, with their own."""
+    ``own`` is a member's class, ``outside`` says that it is not the centre's;
+    the counts are those of the bucket.
+    """
     own = classes.select(F.col("node").alias("doc_id"), F.col("component").alias("own"))
     centre = classes.select(F.col("node").alias("anchor"), F.col("component").alias("centre"))
-    return (others.join(own, "doc_id", "left").join(centre, "anchor", "left")
-            .withColumn("own", F.coalesce("own", "doc_id"))
-            .filter(F.col("own") != F.coalesce("centre", "anchor"))
-            .select("doc_id", "key", "band", "own"))
-
-
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The rows of ``members`` whose bucket has texts of several classes, with
-    ``n``, the bucket's size."""
-    mixed = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("low"),
-                                        F.max("own").alias("high"))
-             .filter("low < high").select("key", "n"))
-    return materialize(members.join(mixed, "key"), "buckets")
+    placed = (members.filter("n > 2").join(compared, ["doc_id", "anchor"], "left")
+              .join(own, "doc_id", "left").join(centre, "anchor", "left")
+              .select("key", "doc_id", F.coalesce("own", "doc_id").alias("own"),
+                      F.coalesce("centre", "anchor").alias("centre"),
+                      (1 - F.coalesce("similarity", F.lit(1.0))).alias("distance"),
+                      (F.col("doc_id") == F.col("anchor")).alias("is_centre"))
+              .withColumn("outside", F.col("own") != F.col("centre")))
+    nearest = (placed.filter("outside").groupBy("key")
+               .agg(F.min("distance").alias("nearest")))
+    # The centre itself was compared with all.  The margin is for rounding.
+    reach = F.col("nearest") - (1 - similarity) - 1e-6
+    near = materialize(placed.join(nearest, "key").filter(
+        F.col("outside") | (~F.col("is_centre") & (F.col("distance") >= reach)))
+        .select("key", "doc_id", "own", "outside"), "open-members")
+    counts = (near.groupBy("key").agg(
+        F.count_if("outside").alias("n_outside"), F.count_if(~F.col("outside")).alias("n_inside"),
+        F.min("own").alias("low"), F.max("own").alias("high"))
+        .filter("low < high").drop("low", "high"))
+    return near.join(counts, "key")
+
+
+def _links_in_blocks(members: DataFrame, texts: DataFrame, idf: np.ndarray,
+                     similarity: float) -> DataFrame:
+    """``(a, b)``: classes that similar texts of one bucket link.
+
+    A bucket's members are dealt into blocks of about ``BLOCK``, first those
+    outside the centre's class, and every two blocks with such members meet in
+    a group of their own.  So a large bucket is spread over many tasks.
+    """
+    def link(table: pa.Table) -> pa.Table:
+        own = table.column("own").to_numpy()
+        found = shingles.linked(_texts(table.column("text").combine_chunks()), own,
+                                np.flatnonzero(table.column("outside").to_numpy()), idf, similarity)
+        pairs = np.unique(np.stack([own, found])[:, own != found], axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    outer, inner = F.ceil(F.col("n_outside") / BLOCK), F.ceil(F.col("n_inside") / BLOCK)
+    dealt = F.xxhash64("doc_id")
+    slot = F.when(F.col("outside"), F.pmod(dealt, outer)).otherwise(
+        outer + F.pmod(dealt, F.greatest(inner, F.lit(1))))
+    meets = F.sequence(F.lit(0).cast("long"), F.when(F.col("outside"), outer + inner).otherwise(outer) - 1)
+    met = (members.withColumn("slot", slot)
+           .withColumn("other", F.explode(F.filter(
+               meets, lambda x: (x != F.col("slot")) | (outer + inner == 1))))
+           .select("key", F.least("slot", "other").alias("low"), F.greatest("slot", "other").alias("high"),
+                   "doc_id", "own", "outside"))
+    return (met.join(texts, "doc_id").select("key", "low", "high", "own", "outside", "text")
+            .groupBy("key", "low", "high").applyInArrow(link, "a long, b long").distinct())
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:

@@ -177,6 +177,33 @@ def weighted_jaccard(sets: Shingles) -> np.ndarray:
     return np.divide(common, union, out=np.zeros(n), where=union > 0)
 
 
+def linked(texts: list[bytes], classes: np.ndarray, of: np.ndarray, idf: np.ndarray,
+           similarity: float) -> np.ndarray:
+    """The classes of ``texts`` after those of similar texts are joined under
+    the lowest; the texts numbered ``of`` are compared with all."""
+    parts, classes = [shingles(texts[group], idf) for group in groups(texts)], classes.copy()
+    sizes = np.concatenate([np.diff(p.first) for p in parts])
+    sets = Shingles(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("hashes", "times", "idf")),
+                    np.concatenate(([0], np.cumsum(sizes))))
+    names, at = np.unique(sets.hashes, return_inverse=True)
+    filled = np.flatnonzero(np.diff(sets.first))
+    starts, idf_of = sets.first[filled], sets.idf.astype(np.float64)
+    weight = np.add.reduceat(sets.times * idf_of, starts) if len(filled) else np.empty(0)
+    times = np.zeros(len(names), np.float32)
+    for i in np.searchsorted(filled, np.intersect1d(of, filled)):
+        if (classes == classes[0]).all():
+            break
+        mine = slice(sets.first[filled[i]], sets.first[filled[i] + 1])
+        times[at[mine]] = sets.times[mine]
+        common = np.add.reduceat(np.minimum(sets.times, times[at]) * idf_of, starts)
+        times[at[mine]] = 0
+        alike = filled[common >= similarity * (weight + weight[i] - common)]
+        joined = np.unique(classes[alike])
+        if len(joined) > 1:
+            classes[np.isin(classes, joined)] = joined[0]
+    return classes
+
+
 def groups(texts: list[bytes | None], of: int = 1) -> Iterator[slice]:
     """Slices of ``texts`` of about ``GROUP_BYTES``, whole multiples of ``of``."""
     start = size = 0

@@ -49,6 +49,22 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_edits_of_edits_join_their_class(spark, monkeypatch):
+    pick = random.Random(2)
+
+    def edited(words):
+        at = set(pick.sample(range(len(words)), 3))
+        return [f"new{pick.randrange(10**6)}" if k in at else w for k, w in enumerate(words)]
+
+    original = prose(1, 300).split()
+    once = [edited(original) for _ in range(150)]
+    texts = [original, *once, *map(edited, once)]  # the last are alike to their parent only
+    docs = documents(spark, [(i, " ".join(words), None) for i, words in enumerate(texts)])
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)  # so that several blocks of a bucket meet
+    classes = dict(near_duplicates.near_duplicate_classes(docs).collect())
+    assert classes == dict.fromkeys(range(len(texts)), 0)
+
+
 def test_mix_meets_its_targets(spark):
     sizes = {"a": 40, "b": 3, "c": 12, None: 25}
     rows = [(100 * k + i, prose(i, i % 7 * 10), source) for k, (source, n) in enumerate(sizes.items())
