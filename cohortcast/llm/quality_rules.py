@@ -42,25 +42,21 @@ def repeated_window_words(hashes: Column, window: int = WINDOW) -> Column:
 
 
 def text_measures(text: Column) -> Column:
-    """What the rules need to know of one text, as a struct.
-
-    ``version`` is the smallest hash of two neighbouring words: copies of a
-    text, also with some words changed, nearly always share it.
-    """
+    """What the rules need to know of one text, as a struct; ``version`` is a
+    digest of all its lines, which only copies of a text share."""
     lines = F.filter(F.transform(split_lines(text), lambda x: let(
         normal_form(x), lambda w: F.struct(x.alias("line"), F.xxhash64(w).alias("hash"),
                                            F.size(w).alias("words")))), lambda x: x["words"] > 0)
     found = let(words(text), lambda w: let(F.transform(w, lambda x: F.xxhash64(x)), lambda h: F.struct(
         F.size(h).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-        repeated_window_words(h).cast("long").alias("n_repeat_words"),
-        F.array_min(F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1)))).alias("version"))))
+        repeated_window_words(h).cast("long").alias("n_repeat_words"))))
     return let(F.struct(lines.alias("lines"), found.alias("found")), lambda m: F.struct(
         m.found.n_words.alias("n_words"), m.found.word_chars.alias("word_chars"),
         count_characters(text, SYMBOLS).alias("n_symbols"),
         (F.size(m.lines) - F.size(F.array_distinct(m.lines.line))).cast("long").alias("n_dup_lines"),
         m.found.n_repeat_words.alias("n_repeat_words"),
-        m.found.version.alias("version"),
+        F.xxhash64(m.lines.hash).alias("version"),
         F.transform(m.lines, lambda x: F.struct(x["hash"], x["words"])).alias("lines")))
 
 
@@ -72,7 +68,7 @@ def quality_verdicts(docs: DataFrame, max_share: float = 0.02, min_documents: in
     ignored.  ``base_failed`` says that the text has fewer than 20 words, or
     more than 30% of them in repeated 8-word passages.  A line is shared when
     at least ``min_documents`` documents of the source have it and more than
-    ``max_share`` of all; versions of one text count as one document.
+    ``max_share`` of all; copies of one text count as one document.
     ``dropped`` has the hashes of a document's shared lines.  A document with
     less than ``min_left`` of its words outside them is rejected.  A null text
     has no words and so fails; a null source is a source of its own.

@@ -89,6 +89,14 @@ def test_documents_of_shared_lines_are_rejected_and_copies_are_not(spark):
     assert quality_rules.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def test_documents_that_are_mostly_one_notice_count_each(spark):
+    notice = "\n".join(prose(500 + k, 15) for k in range(6))
+    rows = [(i, f"{notice}\n{prose(i, 10)}", "s") for i in range(40)]
+    rows += [(1000 + i, prose(1000 + i, 60), "s") for i in range(400)]
+    kept = quality_rules.keep_good_documents(documents(spark, rows))
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(1000, 1400)]
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(1).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
