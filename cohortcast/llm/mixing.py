@@ -72,18 +72,20 @@ def slots(targets: DataFrame, block: int) -> DataFrame:
     the source's slots, from 0.
 
     Ranks are counted within stretches of the sequence, then over the
-    stretches.  A source that the sequence leaves a few slots short of its
-    target gets them at the end.
+    stretches.  The last block of every round through a source may be short, so
+    a source needs as many slots as its rounds have blocks.  One that the
+    sequence leaves a few slots short gets them at the end.
     """
     spark = targets.sparkSession
-    targets = targets.filter("target > 0").select(
-        "place", "target", F.ceil(F.col("target") / block).alias("needed"))
-    words, n_sources = targets.agg(F.sum("target"), F.count(F.lit(1))).first()
-    n = math.ceil((words or 0) / block)
+    words, size = F.round("target"), F.col("source_size")
+    rounds = F.floor(words / size)
+    needed = rounds * F.ceil(size / block) + F.ceil((words - rounds * size) / block)
+    targets = targets.filter("target > 0").select("place", needed.alias("needed")).filter("needed > 0")
+    n, n_sources = targets.agg(F.coalesce(F.sum("needed"), F.lit(0)), F.count(F.lit(1))).first()
     # Shares as stretches of the unit interval, found through equal cells.
     cells = max(1, 4 * n_sources)
     order = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    ends = F.least(F.sum("target").over(order) / (words or 1), F.lit(1.0))
+    ends = F.least(F.sum("needed").over(order) / (n or 1), F.lit(1.0))
     shares = (targets.withColumn("to", ends)
               .withColumn("from", F.coalesce(F.lag("to").over(Window.orderBy("place")), F.lit(0.0)))
               .withColumn("cell", F.explode(F.sequence(F.floor(F.col("from") * cells),

@@ -82,6 +82,14 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_sources_smaller_than_a_block_are_repeated_to_their_targets(spark):
+    sizes = {"a": 30_000, "b": 300, "c": 1000, "d": 5000}
+    docs = documents(spark, [(1000 * k + i, prose(i, 100), source) for k, (source, n) in enumerate(sizes.items())
+                             for i in range(n // 100)])
+    out = mixing.mix_sources(docs, block=4096).groupBy("source_size", "target").agg({"taken": "sum"}).collect()
+    assert len(out) == 4 and all(abs(taken - target) <= 1 for _, target, taken in out)
+
+
 @pytest.mark.parametrize("ids", [[7], [5] * 5000, list(range(4096)), [2**32 - 1, 0, 3] * 50])
 def test_packed_blocks_give_back_their_ids(ids):
     ids = np.array(ids[:token_files.BLOCK], np.uint32)
