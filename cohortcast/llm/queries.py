@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.llm import (boilerplate, chat, contamination, licences, mixing, near_duplicates,
-                            quality_model, quality_rules, token_files, web_archive)
+                            quality_model, quality_rules, token_alignment, token_files, toxicity,
+                            vector_codes, web_archive)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +75,21 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's overlap with the benchmark's items."""
     return contamination.contamination(_table(spark, folder, "documents"),
                                        _table(spark, folder, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored vector as a short code, with its error."""
+    return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    with open(tokenizer_file(), encoding="utf-8") as byte_level, open(
+            os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as pieces:
+        return token_alignment.alignment_strength(_table(spark, folder, "documents"),
+                                                  byte_level.read(), pieces.read())
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and the labelled examples behind it."""
+    return toxicity.score_held_out(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
