@@ -203,7 +203,8 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame
             .mapInArrow(run, f"doc_id long, {_ALIGNED}"))
 
 
-def alignment_strength(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+def alignment_strength(docs: DataFrame, byte_level: str, pieces: bytes,
+                       max_shipped: int = 2_000_000) -> DataFrame:
     """``(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256)``
     per document.
 
@@ -211,7 +212,8 @@ def alignment_strength(docs: DataFrame, byte_level: str, pieces: bytes) -> DataF
     is the number of links whose pair has the highest count of all pairs with
     its B id, ``count_sum`` the sum of the counts over all links.  Repeated rows
     are rows of their own.  Without tokens the numbers are 0 and the digest of
-    the groups is empty.
+    the groups is empty.  Up to ``max_shipped`` distinct pairs go to every task,
+    which saves shuffling the links; more are joined.
     """
     n_b = SentencePieceProcessor(model_proto=pieces).get_piece_size()
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
@@ -223,9 +225,10 @@ def alignment_strength(docs: DataFrame, byte_level: str, pieces: bytes) -> DataF
     counts = materialize(links.groupBy("pair").agg(F.sum("times").alias("count"))
                          .withColumn("b", F.col("pair") % n_b), "pair-counts")
     highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
-    # Stored, so that Spark knows its size when it plans the join with all links.
     counts = materialize(counts.join(highest, "b").select(
         "pair", "count", (F.col("count") == F.col("highest")).alias("best")), "pair-strength")
+    if counts.count() <= max_shipped:
+        counts = F.broadcast(counts)
     strength = links.join(counts, "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("count")).alias("count_sum"))

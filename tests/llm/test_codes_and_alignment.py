@@ -137,8 +137,9 @@ def test_alignment_equals_that_of_whole_texts(spark, tokenizer_files, monkeypatc
                     sum(count[pair] == best[pair[1]] for pair in links), sum(count[pair] for pair in links),
                     hashlib.sha256(g.encode()).hexdigest() if g else "")
                 for i, (x, y, links, g) in enumerate(plain)}
-    found = token_alignment.alignment_strength(docs.repartition(3), *tokenizer_files)
-    assert {row[0]: tuple(row[1:]) for row in found.collect()} == expected
+    for max_shipped in (0, 10**6):
+        found = token_alignment.alignment_strength(docs.repartition(3), *tokenizer_files, max_shipped)
+        assert {row[0]: tuple(row[1:]) for row in found.collect()} == expected
     assert expected[12][0] == 0 and expected[14][0] > 0
     assert token_alignment.alignment_strength(docs.limit(0), *tokenizer_files).count() == 0
 
