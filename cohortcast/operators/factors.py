@@ -78,6 +78,12 @@ def user_factors(model: ALSModel, users: DataFrame) -> DataFrame:
         "user_id", "features")
 
 
+def song_factors(model: ALSModel, songs: DataFrame) -> DataFrame:
+    """``(song_id, features)``: the model's vector of every indexed song."""
+    factors = model.itemFactors.select(F.col("id").alias("song_index"), "features")
+    return songs.select("song_id", "song_index").join(factors, "song_index").select("song_id", "features")
+
+
 @dataclass(frozen=True)
 class Scaling:
     """Per-dimension mean and sample deviation, fitted on a set of vectors."""

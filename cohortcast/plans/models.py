@@ -32,20 +32,27 @@ class LearnedCohorts:
     cohorts: DataFrame   # user_id, cohort_id
 
 
-def learn_factors(counts: DataFrame, implicit: bool = False, seed: int = 1,
-                  rank: int = fx.ALS_RANK, max_iter: int = fx.ALS_ITERATIONS,
-                  reg_param: float = fx.ALS_REGULARISATION,
-                  alpha: float = fx.IMPLICIT_ALPHA) -> DataFrame:
-    """``(user_id, features)``: one taste vector per user of ``play_counts``;
-    none without a play."""
+def learn_taste(counts: DataFrame, implicit: bool = False, seed: int = 1,
+                rank: int = fx.ALS_RANK, max_iter: int = fx.ALS_ITERATIONS,
+                reg_param: float = fx.ALS_REGULARISATION,
+                alpha: float = fx.IMPLICIT_ALPHA) -> tuple[DataFrame, DataFrame]:
+    """``(user_id, features)`` and ``(song_id, features)``: one taste vector per
+    user and per song of ``play_counts``; none without a play."""
     if counts.isEmpty():
-        return counts.sparkSession.createDataFrame([], "user_id string, features array<float>")
+        spark = counts.sparkSession
+        return (spark.createDataFrame([], "user_id string, features array<float>"),
+                spark.createDataFrame([], "song_id string, features array<float>"))
     users = ix.user_index(counts)
     songs = ix.song_index(counts)
     triples = ix.rating_triples(counts, users, songs)
     model = fx.fit_als(triples, rank=rank, max_iter=max_iter, reg_param=reg_param,
                        implicit=implicit, alpha=alpha, seed=seed)
-    return materialize(fx.user_factors(model, users))
+    return materialize(fx.user_factors(model, users)), fx.song_factors(model, songs)
+
+
+def learn_factors(counts: DataFrame, implicit: bool = False, **settings) -> DataFrame:
+    """``(user_id, features)``: the users' side of :func:`learn_taste`."""
+    return learn_taste(counts, implicit, **settings)[0]
 
 
 def scale_factors(factors: DataFrame, rank: int = fx.ALS_RANK) -> DataFrame:
