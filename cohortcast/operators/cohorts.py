@@ -124,9 +124,9 @@ def cohort_agreement(a: DataFrame, b: DataFrame) -> DataFrame:
     t = totals.unionByName(per_a).unionByName(per_b).agg(
         *[F.max(c).alias(c) for c in ("users", "pab", "pa", "pb")])
     all_pairs = F.col("users") * (F.col("users") - 1) / 2
-    expected = F.col("pa") * F.col("pb") / all_pairs
-    rand = (all_pairs + 2 * F.col("pab") - F.col("pa") - F.col("pb")) / all_pairs
-    adjusted = (F.col("pab") - expected) / ((F.col("pa") + F.col("pb")) / 2 - expected)
+    expected = F.try_divide(F.col("pa") * F.col("pb"), all_pairs)
+    rand = F.try_divide(all_pairs + 2 * F.col("pab") - F.col("pa") - F.col("pb"), all_pairs)
+    adjusted = F.try_divide(F.col("pab") - expected, (F.col("pa") + F.col("pb")) / 2 - expected)
     return t.select(F.col("users").cast("long").alias("users"),
                     F.when(all_pairs > 0, rand).alias("rand_index"),
                     F.when(((F.col("pa") + F.col("pb")) / 2 - expected) != 0, adjusted)

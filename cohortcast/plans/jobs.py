@@ -97,28 +97,22 @@ def cohort_table(counts: DataFrame, out_dir: str, implicit: bool, k: int = fx.KM
     """
     spark = counts.sparkSession
     path = f"{out_dir.rstrip('/')}/{COHORTS_DIR}"
-    note = f"{path}/_run.json"
-    run = describe_run(counts, implicit, k, seed)
+    run = json.dumps(describe_run(counts, implicit, k, seed))
     if fs.committed(spark, path):
-        if json.loads(fs.read_text(spark, note) or "null") == run:
-            return spark.read.parquet(path)
+        stored = spark.read.parquet(path)
+        if stored.schema["cohort_id"].metadata.get("run") == run:
+            return stored
         if save_mode != "overwrite":
             raise FileExistsError(f"{path} holds the cohorts of a different run")
     learned = learn_cohorts(counts, implicit=implicit, k=k, seed=seed)
-    # Writing the table removes the old note; without one it is never used again.
-    cohorts = write_cohort_table(learned.cohorts, path)
-    fs.write_text(spark, note, json.dumps(run))
-    return cohorts
+    # The description is committed with the table, so a stop never parts them.
+    return write_cohort_table(learned.cohorts, path, run)
 
 
-def require_free_outputs(spark: SparkSession, out_dir: str, stages: tuple[str, ...]) -> None:
-    """Stop when a report that ``stages`` would write is already there."""
-    folders = {"membership": sinks.MEMBERSHIP_DIR, "ctr": sinks.CTR_DIR,
-               "recipients": sinks.RECIPIENTS_DIR}
-    for stage, folder in folders.items():
-        path = f"{out_dir.rstrip('/')}/{folder}"
-        if stage in stages and fs.exists(spark, path):
-            raise FileExistsError(f"{path} exists; ask for overwriting to replace it")
+def require_free_outputs(spark: SparkSession, out_dir: str) -> None:
+    """Stop when the output folder already holds anything."""
+    if fs.list_names(spark, out_dir):
+        raise FileExistsError(f"{out_dir} exists; ask for overwriting to replace its reports")
 
 
 def preflight(inputs: CampaignInputs) -> DataFrame:
@@ -169,7 +163,7 @@ def run_campaign(inputs: CampaignInputs, out_dir: str, mode: str = "compat",
     spark = inputs.plays.sparkSession
     use_implicit = (mode == "documented") if implicit is None else implicit
     if save_mode != "overwrite":
-        require_free_outputs(spark, out_dir, stages)
+        require_free_outputs(spark, out_dir)
     for row in preflight(inputs).where("NOT ready").collect():
         log.warning("%s has no usable row among %d", row["input_table"], row["total_rows"])
     with work_scope() as created:

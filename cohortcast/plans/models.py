@@ -84,10 +84,12 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
         read_play_log(spark, table_path(data_dir, "play_log"), "parquet")))
 
 
-def write_cohort_table(cohorts: DataFrame, path: str) -> DataFrame:
+def write_cohort_table(cohorts: DataFrame, path: str, run: str = "") -> DataFrame:
     """Write the cohort table once and return it read back, so every later
-    report uses exactly the written rows."""
-    cohorts.select("user_id", F.col("cohort_id").cast("int")).write.mode("overwrite").parquet(path)
+    report uses exactly the written rows.  ``run`` describes what the cohorts
+    were learned from; it is stored with the table, as metadata of its column."""
+    cohort = F.col("cohort_id").cast("int").alias("cohort_id", metadata={"run": run})
+    cohorts.select("user_id", cohort).write.mode("overwrite").parquet(path)
     return cohorts.sparkSession.read.parquet(path)
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.operators import certainty
 from cohortcast.operators import cohorts as coh
 from cohortcast.operators import evaluation as ev
 from cohortcast.operators import indexing as ix
@@ -320,6 +321,13 @@ def holdout_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.notification_ctr_documented(c.reach, c.cohorts, later)
 
 
+def ctr_certainty(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Every notification's click-through rate with an interval, and how often
+    it stays among the best five when users are resampled."""
+    c = campaign(spark, data_dir)
+    return certainty.ctr_certainty(c.ctr_documented, c.reach, c.cohorts, c.valid_clicks_documented, seed=seed)
+
+
 def cohort_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each notification's CTR broken down by the cohorts it reached."""
     return campaign(spark, data_dir).cohort_ctr
