@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.lines import documents_per_line, line_hashes, lines_to_drop, without_lines
+from cohortcast.llm.lines import line_hashes, lines_to_drop, without_lines
 from cohortcast.session import materialize
 
-#: Elements whose content is no text, and tags that begin a new line.
-HIDDEN = r"<(script|style|template|noscript)\b.*?</\1\s*>|<!--.*?-->"
+#: Elements whose content is no text, and tags that begin a new line.  One that
+#: is never closed hides the rest of the page.
+HIDDEN = r"<(script|style|template|noscript)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
 BREAKS = (r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|head|header"
-          r"|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>")
+          r"|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^<>]*>")
 ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
 
@@ -20,7 +21,7 @@ def page_text(html: Column) -> Column:
     for end in "\r\n":
         html = F.replace(html, F.lit(end), F.lit(" "))
     text = F.regexp_replace(html, f"(?is){HIDDEN}|{BREAKS}", "\n")
-    text = F.regexp_replace(text, "<[^>]*>", "")
+    text = F.regexp_replace(text, "<[^<>]*>", "")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return text
@@ -32,26 +33,35 @@ def host(url: Column) -> Column:
         url, r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def drop_site_lines(pages: DataFrame, max_ratio: float = 0.02,
-                    min_pages: int = 5) -> DataFrame:
+def site_lines(pages: DataFrame, max_ratio: float) -> DataFrame:
+    """``(site, line)``: the lines that more than ``max_ratio`` of a site's pages
+    have, and more than one page.  ``pages`` has ``site`` and ``lines`` (hashes).
+
+    Tasks count their own pages first, so a line that a third of all pages have
+    costs a row per task.  A null site is a site of its own.
+    """
+    found = (pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
+             .filter("line IS NOT NULL").groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    sites = pages.groupBy(F.col("site").alias("of_site")).agg(F.count(F.lit(1)).alias("total"))
+    return (found.join(sites, F.col("site").eqNullSafe(F.col("of_site")))
+            .filter(F.col("n") > max_ratio * F.col("total")).select("site", "line"))
+
+
+def drop_site_lines(pages: DataFrame, max_ratio: float = 0.2) -> DataFrame:
     """``(page_id, host, n_lines, n_dropped, text)``: every page's text without
     its site's boilerplate.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are
     ignored.  A line is boilerplate when more than ``max_ratio`` of its host's
-    pages have it, and at least ``min_pages`` of them.  Pages of equal text
-    are one page in these counts.  Pages without a host form one site.  A null
-    page has an empty text; rows without an id keep their text whole.
+    pages have it, whatever the host's size; a line of a single page never is.
+    Each row counts as a page, repeated ones too.  Pages without a host form one
+    site.  A null page has an empty text; rows without an id keep their text whole.
     """
     texts = pages.select(F.col("page_id"), host(F.col("url")).alias("host"),
                          F.coalesce(page_text(F.col("html")), F.lit("")).alias("text"))
     texts = materialize(texts.withColumn("lines", line_hashes(F.col("text"))), "page-texts")
-    hashed = texts.select(F.col("page_id").alias("document"), F.col("host").alias("site"),
-                          F.xxhash64("lines").alias("version"), "lines")
-    frequent = documents_per_line(hashed).filter(
-        (F.col("documents") >= min_pages)
-        & (F.col("documents") > max_ratio * F.col("site_documents")))
-    dropped = lines_to_drop(hashed, frequent)
+    hashed = texts.select(F.col("page_id").alias("document"), F.col("host").alias("site"), "lines")
+    dropped = lines_to_drop(hashed, site_lines(hashed, max_ratio))
     lines = F.filter("lines", lambda x: x.isNotNull())
     return (texts.join(dropped, F.col("page_id") == F.col("document"), "left")
             .select("page_id", "host", F.size(lines).alias("n_lines"),

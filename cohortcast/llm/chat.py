@@ -56,7 +56,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     are ignored.  Turns go by number, null first; rows that share one go by
     a hash of their content; repeated rows count once.  A null role is
     ``user``, a null text is empty.  Rows without a conversation id belong to
-    no conversation and are left out.  Markers inside a text get a space after
+    no conversation and are left out.  Markers inside a text or role get a space after
     their first character, so they cannot end a turn.
     """
     turns = turns.select("conv_id", "turn", "role", "text").filter("conv_id IS NOT NULL")
@@ -81,7 +81,7 @@ def _turn_hash() -> Column:
 
 
 def _rendered() -> Column:
-    text = _text()
+    role, text = _role(), _text()
     for marker in (START, END):
-        text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
-    return F.concat(F.lit(START), _role(), F.lit("\n"), text, F.lit(END))
+        role, text = (F.replace(x, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}")) for x in (role, text))
+    return F.concat(F.lit(START), role, F.lit("\n"), text, F.lit(END))

@@ -8,7 +8,6 @@ word by word, and only an exact enough one counts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -36,8 +35,15 @@ NAMES = {
 PHRASES = ["Licensed under the {}.", "Licensed under {}.", "Released under the {}.",
            "This work is licensed under the {}.", "This work is licensed under a {}.",
            "This software is distributed under the terms of the {}."]
+_GNU = ("is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as "
+        "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
 #: Longer notices.
 TEXTS = {
+    "GPL-2.0": "This program " + _GNU.format("General Public", 2),
+    "GPL-3.0": "This program " + _GNU.format("General Public", 3),
+    "LGPL-3.0": "This library " + _GNU.format("Lesser General Public", 3),
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+           "provided that the following conditions are met:",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
            "software and associated documentation files (the \"Software\"), to deal in the Software "
            "without restriction, including without limitation the rights to use, copy, modify, merge, "
@@ -51,10 +57,13 @@ TEXTS = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
                "copy of the MPL was not distributed with this file, You can obtain one at",
 }
-#: A block begins at a line with one of these words.
-CUE = r"(?i)\b(?:licen[sc]ed?|released under|distributed under|permission (?:is|to)|source code form|spdx-license-identifier)\b"
-#: Wordings compared per block, and words in which a notice may differ, as a share.
-BEST, MAX_DIFFERENT = 12, 0.05
+#: Every wording has one of these words; a text without any has no notice.
+CUES = ("released", "distributed", "licence", "license", "licenced", "licensed", "permission", "redistribution", "redistribute",
+        "spdx-license-identifier", "source")
+CUE = r"(?i)(?:released|distributed) under|licen[sc]e|permission|redistribut|source code form"
+#: What a wording must save of a block's size, and words in which a notice may differ, as shares.
+LEAST_SAVED, MAX_DIFFERENT = 0.3, 0.05
+_MARKS = ".,;:()\"'#/*<>!-%{}|"
 
 
 def known_wordings() -> list[tuple[str, str]]:
@@ -66,60 +75,61 @@ def known_wordings() -> list[tuple[str, str]]:
 
 
 def _plain(text: str) -> list[str]:
-    return [word for word in (w.strip(".,;:()\"'").lower() for w in text.split()) if word]
+    """The words in lower case, without punctuation and the marks of comments."""
+    return [word for word in (w.strip(_MARKS).lower() for w in text.split()) if word]
 
 
 class NoticeFinder:
     """Finds the notices of one text; keeps a compressor per known wording."""
 
     def __init__(self, wordings: list[tuple[str, str]]):
-        self.cue = re.compile(CUE)
         self.bare = zstandard.ZstdCompressor(level=3)
         self.known = []
         for licence, wording in wordings:
             words = _plain(wording)
+            cue = next((i for i, word in enumerate(words) if word in CUES), 0)
             known = zstandard.ZstdCompressionDict(" ".join(words).encode(),
                                                   dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.known.append((licence, words, zstandard.ZstdCompressor(level=3, dict_data=known)))
+            self.known.append((licence, words, cue, zstandard.ZstdCompressor(level=3, dict_data=known)))
 
     def find(self, text: str | None) -> Iterator[tuple[int, str, float, int]]:
         """``(line, licence, saved, different)``: where a notice begins, the
         share of its size that the wording saves, and how many words differ."""
-        lines, free = (text or "").split("\n"), 0
-        for number, line in enumerate(lines):
+        words, lines = [], []
+        for number, line in enumerate((text or "").split("\n")):
+            plain = _plain(line)
+            words += plain
+            lines += [number] * len(plain)
+        free = 0
+        for at, word in enumerate(words):
             # A cue inside the notice found before begins no other one.
-            if number < free or not self.cue.search(line):
-                continue
-            found = self._best(lines, number)
-            if found:
-                licence, saved, different, length = found
-                yield number, licence, saved, different
-                free = number + 1
-                length -= len(_plain(line))
-                while length > 0 and free < len(lines):
-                    length -= len(_plain(lines[free]))
-                    free += 1
-
-    def _best(self, lines: list[str], number: int) -> tuple[str, float, int, int] | None:
-        longest = max(len(words) for _, words, _ in self.known)
-        # A notice may follow other words of its line.
-        first = lines[number]
-        sentence = max(first.rfind(". ", 0, self.cue.search(first).start()) + 1, 0)
-        text, k = _plain(first[sentence:]), number + 1
-        while len(text) < longest and k < len(lines):
-            text += _plain(lines[k])
-            k += 1
+            if at >= free and word in CUES:
+                found = self._best(words, at, free)
+                if found:
+                    licence, saved, different, start, free = found
+                    yield lines[start], licence, saved, different
+
+    def _best(self, words: list[str], at: int, free: int) -> tuple[str, float, int, int, int] | None:
+        """The notice whose first cue stands at ``at``, and where it begins and ends."""
         ranked = []
-        for licence, words, compressor in self.known:
-            block = " ".join(text[:len(words)]).encode()
-            plain = len(self.bare.compress(block))
-            ranked.append((1 - len(compressor.compress(block)) / plain, len(words), licence, words))
-        # Of wordings that save as much, the longer one says more.
-        for saved, _, licence, words in sorted(ranked, key=lambda x: (-round(x[0], 1), -x[1], x[2]))[:BEST]:
-            same = sum(m.size for m in SequenceMatcher(None, words, text[:len(words)], False).get_matching_blocks())
-            if len(words) - same <= MAX_DIFFERENT * len(words):
-                return licence, saved, len(words) - same, len(words)
-        return None
+        for licence, wording, cue, compressor in self.known:
+            start = at - cue
+            if start < free or words[at] != wording[cue]:
+                continue
+            block = words[start:start + len(wording)]
+            data = " ".join(block).encode()
+            saved = 1 - len(compressor.compress(data)) / len(self.bare.compress(data))
+            if saved < LEAST_SAVED:
+                continue
+            same = sum(m.size for m in SequenceMatcher(None, wording, block, False).get_matching_blocks())
+            different = len(wording) - same
+            if different <= MAX_DIFFERENT * len(wording):
+                # Of wordings that save as much, the longer one says more.
+                ranked.append((-round(saved, 1), -len(wording), different, licence, saved, start))
+        if not ranked:
+            return None
+        _, length, different, licence, saved, start = min(ranked)
+        return licence, saved, different, start, start - length
 
 
 def licence_notices(docs: DataFrame, wordings: list[tuple[str, str]] | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortcast.llm.text import word_count
+from cohortcast.llm.text import whole_rows, word_count
 from cohortcast.operators.indexing import dense_index
 from cohortcast.session import materialize
 
@@ -68,8 +68,8 @@ def shuffled_places(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def slots(targets: DataFrame, block: int) -> DataFrame:
-    """``(place, turn)`` for every slot of the mix: whose it is, and which of
-    the source's slots, from 0.
+    """``(place, turn, slot)`` for every slot of the mix: whose it is, which of
+    the source's slots, from 0, and which of all.
 
     Ranks are counted within stretches of the sequence, then over the
     stretches.  The last block of every round through a source may be short, so
@@ -99,18 +99,21 @@ def slots(targets: DataFrame, block: int) -> DataFrame:
         "place", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     ranked = (dealt.withColumn("turn", F.row_number().over(
         Window.partitionBy("place", "stretch").orderBy("id")) - 1)
-        .join(stretches, ["place", "stretch"]).select("place", (F.col("earlier") + F.col("turn")).alias("turn")))
+        .join(stretches, ["place", "stretch"]).select("place", (F.col("earlier") + F.col("turn")).alias("turn"),
+                                                         F.col("id").alias("slot")))
     got = dealt.groupBy("place").agg(F.count(F.lit(1)).alias("got"))
     closing = (targets.join(got, "place", "left").withColumn("got", F.coalesce("got", F.lit(0)))
                .filter("got < needed")
-               .select("place", F.explode(F.sequence("got", F.col("needed") - 1)).alias("turn")))
+               .select("place", "got", F.explode(F.sequence("got", F.col("needed") - 1)).alias("turn"))
+               .select("place", "turn", (n + F.col("turn") - F.col("got")).alias("slot")))
     return ranked.union(closing)
 
 
 def mix_sources(docs: DataFrame, block: int | None = None, seed: int = 1) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)`` per document: its words,
-    those of its source, the source's target, and how many of the document's
-    words the mix takes, repeats counted.
+    """``(doc_id, size, source_size, target, taken, first_slot)`` per document: its
+    words, those of its source, the source's target, how many of the document's
+    words the mix takes, repeats counted, and the slot of the mix that takes the
+    first of them (null when none does).
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are
     ignored.  ``block`` is the number of words in a slot, by default a
@@ -134,25 +137,27 @@ def mix_sources(docs: DataFrame, block: int | None = None, seed: int = 1) -> Dat
     left = (F.round("target") - F.floor(F.col("turn") / round_slots) * F.col("source_size") - begins)
     used = (slots(sources, block).join(sources, "place")
             .withColumn("block", F.col("turn") % round_slots)
-            .select("place", "block", left.alias("left"), length.alias("length"))
+            .select("place", "block", "slot", left.alias("left"), length.alias("length"))
             .filter("left > 0").groupBy("place", "block")
             .agg(F.sum(F.when(F.col("left") >= F.col("length"), 1).otherwise(0)).alias("whole"),
-                 F.max(F.when(F.col("left") < F.col("length"), F.col("left")).otherwise(0)).alias("cut")))
+                 F.max(F.when(F.col("left") < F.col("length"), F.col("left")).otherwise(0)).alias("cut"),
+                 F.min("slot").alias("slot")))
     pieces = (placed.filter("size > 0").select(
         "place", "begins", "size", F.explode(F.sequence(
             F.floor(F.col("begins") / block),
             F.floor((F.col("begins") + F.col("size") - 1) / block))).alias("block"))
         .withColumn("from", F.greatest(F.col("begins") - F.col("block") * block, F.lit(0)))
         .withColumn("to", F.least(F.col("begins") + F.col("size") - F.col("block") * block, F.lit(block))))
-    taken = (pieces.join(used, ["place", "block"])
-             .groupBy("place", "begins").agg(F.sum(
-                 F.col("whole") * (F.col("to") - F.col("from"))
-                 + F.greatest(F.least("to", "cut") - F.col("from"), F.lit(0))).cast("long").alias("taken"))
+    words = (F.col("whole") * (F.col("to") - F.col("from"))
+             + F.greatest(F.least("to", "cut") - F.col("from"), F.lit(0))).cast("long")
+    taken = (pieces.join(used, ["place", "block"]).withColumn("words", words)
+             .groupBy("place", "begins").agg(F.sum("words").alias("taken"),
+                                             F.min(F.when(F.col("words") > 0, F.col("slot"))).alias("first_slot"))
              .withColumn("filled", F.lit(True)))
     return (placed.withColumn("filled", F.col("size") > 0)
             .join(taken, ["place", "begins", "filled"], "left")
             .select("doc_id", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"))
 
 
 def repeat_by_mix(docs: DataFrame, **options: int) -> DataFrame:
@@ -162,9 +167,9 @@ def repeat_by_mix(docs: DataFrame, **options: int) -> DataFrame:
              .select(F.col("doc_id").alias("taken_id"),
                      _times(F.col("taken"), F.col("size")).alias("times"))
              .groupBy("taken_id").agg(F.max("times").alias("times")))
-    mixed = (docs.join(times, F.col("doc_id") == F.col("taken_id"), "left")
-             .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("times", F.lit(1))))))
-    return mixed.select(*docs.columns)
+    return (whole_rows(docs).join(times, F.col("row.doc_id") == F.col("taken_id"), "left")
+            .select("row", F.explode(F.array_repeat(F.lit(1), F.coalesce("times", F.lit(1)))))
+            .select("row.*"))
 
 
 def _times(taken: Column, size: Column) -> Column:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm import shingles
 from cohortcast.llm.components import connected_components
+from cohortcast.llm.text import whole_rows
 from cohortcast.session import materialize
 
 #: So many texts of a bucket are compared with as many others at once.
@@ -61,7 +62,7 @@ def keep_one_per_class(docs: DataFrame, **options: float) -> DataFrame:
     without an id all stay."""
     first = (near_duplicate_classes(docs, **options).filter("doc_id = class_id")
              .select(F.col("doc_id").alias("kept_id")).distinct())
-    named = docs.join(first, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    named = whole_rows(docs).join(first, F.col("row.doc_id") == F.col("kept_id"), "left_semi").select("row.*")
     return named.dropDuplicates(["doc_id"]).union(docs.filter("doc_id IS NULL"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.lines import (documents_per_line, lines_to_drop, normal_form, split_lines,
                                   without_lines)
-from cohortcast.llm.text import count_characters, let, total, words
+from cohortcast.llm.text import count_characters, let, total, whole_rows, words
 from cohortcast.session import materialize
 
 SYMBOLS = "[#*$%&|<>]"
@@ -99,8 +99,9 @@ def keep_good_documents(docs: DataFrame, **limits: float) -> DataFrame:
     the others; ``n_chars``, where there is such a column, follows the text."""
     kept = (quality_verdicts(docs, **limits).filter("kept")
             .select(F.col("doc_id").alias("kept_id"), "dropped").dropDuplicates(["kept_id"]))
-    columns = {"text": without_lines(F.col("text"), F.col("dropped"))}
-    out = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))).withColumns(columns)
+    cleaned = (whole_rows(docs).join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")))
+               .select("row", without_lines(F.col("row.text"), F.col("dropped")).alias("cleaned")))
+    changed = {"text": F.col("cleaned")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        changed["n_chars"] = F.length("cleaned").cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What separates words: the space and the ASCII controls from tab to carriage return.
@@ -29,6 +29,12 @@ def count_characters(text: Column, kind: str) -> Column:
     return (F.length(text) - F.length(F.regexp_replace(text, kind, ""))).cast("long")
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as one struct ``row``, so that its columns clash
+    with none that a join adds."""
+    return docs.select(F.struct(*docs.columns).alias("row"))
+
+
 def word_count(text: Column) -> Column:
     """How many words a text has, as a long; 0 for a null text."""
     return F.coalesce(F.size(words(text)), F.lit(0)).cast("long")

@@ -8,11 +8,9 @@ capture time; these runs are merged into one history of captures.
 
 from __future__ import annotations
 
-import calendar
 import gzip
 import hashlib
 import re
-import time
 from collections.abc import Iterator
 from itertools import islice
 from urllib.parse import urlsplit
@@ -21,9 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.session import new_work_dir
+from cohortcast.session import materialize, new_work_dir
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: The capture time in seconds, which WARC-Date can only give for the years 1970 to 9999.
+SECONDS, LAST_SECOND = "X-Capture-Seconds", 253_402_300_799
+#: Captures that one task merges.
+CAPTURES_PER_TASK = 200_000
 #: Shorter payloads are stored again each time.
 MIN_REVISIT_BYTES = 1000
 _INDEX = ("url_key string, captured_at long, page_id long, payload_bytes long, "
@@ -50,7 +52,8 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 64 << 20) ->
 
     A null page has an empty payload, a null URL no target.  ``captured_at``
     (seconds since 1970) is used where ``pages`` has it; else the page number,
-    which follows the order of capture, stands for the time.
+    which follows the order of capture, stands for the time.  Repeated rows are
+    records of their own.
     """
     pages = pages.select("page_id", "url", "html", F.coalesce(
         F.col("captured_at") if "captured_at" in pages.columns else F.col("page_id"),
@@ -75,8 +78,10 @@ def _record() -> Column:
     headers = {
         "WARC-Type": F.when(again, "revisit").otherwise("response"),
         "WARC-Record-ID": F.coalesce(page(F.col("page_id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))),
-        "WARC-Date": F.date_format(F.to_utc_timestamp(F.timestamp_seconds("captured_at"), F.current_timezone()),
+        "WARC-Date": F.date_format(F.to_utc_timestamp(F.timestamp_seconds(
+            F.greatest(F.lit(0), F.least("captured_at", F.lit(LAST_SECOND)))), F.current_timezone()),
                                    "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        SECONDS: F.col("captured_at").cast("string"),
         "WARC-Target-URI": F.regexp_replace("url", r"[\x00-\x20]", "%20"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1(payload)),
         "WARC-Profile": F.when(again, PROFILE),
@@ -91,9 +96,13 @@ def _record() -> Column:
 
 def url_key(url: str | None) -> str:
     """A URL as sort key: host name back to front, then path and query, in
-    lower case, so that a site's pages stand together."""
-    parts = urlsplit((url or "").lower())
-    host = ",".join(reversed((parts.hostname or "").removeprefix("www.").split(".")))
+    lower case, so that a site's pages stand together.  A malformed URL is its
+    own key."""
+    try:
+        parts = urlsplit((url or "").lower())
+        host = ",".join(reversed((parts.hostname or "").removeprefix("www.").split(".")))
+    except ValueError:
+        return url.lower()
     return f"{host}){parts.path or '/'}" + (f"?{parts.query}" if parts.query else "")
 
 
@@ -130,8 +139,7 @@ def _entry(headers: dict[str, str], block: bytes, archive: str) -> tuple:
     size = int(re.search(rb"Content-Length: (\d+)", http)[1]) if revisit else len(payload)
     digest = (headers["WARC-Payload-Digest"].removeprefix("sha1:") if revisit
               else hashlib.sha1(payload).hexdigest())
-    when = calendar.timegm(time.strptime(headers["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ"))
-    return (url_key(headers.get("WARC-Target-URI")), when, _page(headers["WARC-Record-ID"]), size, digest,
+    return (url_key(headers.get("WARC-Target-URI")), int(headers[SECONDS]), _page(headers["WARC-Record-ID"]), size, digest,
             headers["WARC-Type"], _page(headers.get("WARC-Refers-To", "")), archive)
 
 
@@ -183,8 +191,11 @@ def capture_history(runs: DataFrame) -> DataFrame:
     """All captures in order of URL key, time and page.
 
     Every task takes one range of keys out of all runs and merges them, so the
-    tasks' results follow one another in order.
+    tasks' results follow one another in order.  More captures make more ranges,
+    not larger ones.
     """
+    runs = materialize(runs, "archive-runs")
+    tasks = max(1, -(-runs.count() // CAPTURES_PER_TASK))
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_archive: dict[str, list[tuple]] = {}
         for batch in batches:
@@ -196,7 +207,7 @@ def capture_history(runs: DataFrame) -> DataFrame:
                 [pa.array(column, field.type) for column, field in zip(zip(*part), _schema())], _NAMES)
 
     order = ["url_key", "captured_at", "page_id"]
-    return (runs.repartitionByRange(*order).sortWithinPartitions("archive", *order)
+    return (runs.repartitionByRange(tasks, *order).sortWithinPartitions("archive", *order)
             .mapInArrow(merge, _INDEX))
 
 

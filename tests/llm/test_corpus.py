@@ -77,7 +77,7 @@ def test_mix_meets_its_targets(spark):
     assert ((by.taken - by.target).abs() <= 1).all() and (out.taken <= 3 * out["size"]).all()
     assert by.target.sum() == pytest.approx(by["size"].sum())
     assert by.target["b"] == 3 * by["size"]["b"]
-    again = mixing.mix_sources(docs.repartition(5)).toPandas()
+    out, again = out.fillna({"first_slot": -1}), mixing.mix_sources(docs.repartition(5)).toPandas().fillna(-1)
     assert sorted(map(tuple, again.to_numpy())) == sorted(map(tuple, out.drop(columns="source").to_numpy()))
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
