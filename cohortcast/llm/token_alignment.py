@@ -115,7 +115,7 @@ def lockstep(a_ends: np.ndarray, b_ends: np.ndarray, a_first: np.ndarray, b_firs
 
 def align(texts: list[str | None], known: WordTokens) -> list[tuple]:
     """For each text the values that :func:`aligned_tokens` describes."""
-    stretches, texts_of, first = [], [], [0]
+    stretches, texts_of = [], []
     for number, text in enumerate(texts):
         words = list(map(known.__getitem__, _CUT.split(text))) if text else []
         if None in words:
