@@ -9,14 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators import delivery as dl
+from cohortcast.operators import push_effects as fx
 from cohortcast.operators.cohorts import user_artist_plays
 from cohortcast.operators.evaluation import valid_clicks_documented
+from cohortcast.operators.songs import song_artist_pairs
 from cohortcast.plans import reports
 from cohortcast.session import new_work_dir
 from cohortcast.sources import fs
 from cohortcast.sources.readers import (Location, read_clicks, read_notification_artists,
-                                        read_sends, table_path)
-from cohortcast.sources.sinks import read_delivery_report, write_delivery_report
+                                        read_play_log, read_sends, read_song_lines,
+                                        read_table_inputs, table_path)
+from cohortcast.sources.sinks import (read_conversion_report, read_delivery_report,
+                                      write_delivery_report)
 
 
 def delivery_job(spark: SparkSession, sends: Location, notification_artists: Location,
@@ -70,6 +74,43 @@ def artist_cohort_reach(spark: SparkSession, data_dir: str) -> DataFrame:
                                   c.inputs.notification_artists, c.tops, c.cohorts)
 
 
+def conversion_job(spark: SparkSession, sends: Location, notification_artists: Location,
+                   plays: Location, song_lines: Location, out_dir: str,
+                   save_mode: str = "errorifexists", fmt: str = "csv") -> DataFrame:
+    """Compare listening to the promoted artists in the day after each push with
+    the day before, write the report to ``out_dir`` and return it as written.
+
+    An existing folder stops the job before it reads anything, unless
+    ``save_mode`` is ``"overwrite"``."""
+    if save_mode != "overwrite" and fs.exists(spark, out_dir):
+        raise FileExistsError(f"{out_dir} exists; ask for overwriting to replace it")
+    pairs = song_artist_pairs(read_song_lines(spark, song_lines, "text" if fmt == "csv" else fmt))
+    rates = fx.push_conversion(read_sends(spark, sends, fmt),
+                               read_notification_artists(spark, notification_artists, fmt),
+                               read_play_log(spark, plays, fmt), pairs)
+    write_delivery_report(rates, out_dir, save_mode)
+    return read_conversion_report(spark, out_dir)
+
+
+def push_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion report of the folder's logs, written to a fresh folder."""
+    return conversion_job(spark, *[table_path(data_dir, name) for name in
+                                   ("notify_sends", "notify_artists", "play_log", "song_meta_lines")],
+                          new_work_dir(spark, "conversion"), fmt="parquet")
+
+
+#: First and last day of the pushes, and of the plays that show who stayed.
+CHURN_DAYS, STAYED_DAYS = ("20260302", "20260315"), ("20260316", "20260329")
+
+
+def push_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who still listens after two weeks, by pushes for artists they do and don't play."""
+    inputs = read_table_inputs(spark, data_dir)
+    sends = read_sends(spark, table_path(data_dir, "notify_sends"), "parquet")
+    return fx.push_churn(inputs.plays, song_artist_pairs(inputs.song_lines), inputs.notification_artists,
+                         sends, CHURN_DAYS, STAYED_DAYS)
+
+
 # DuckDB statements over the raw tables, stating what each report returns.
 _RECEIVED = f"""{reports._TARGETING},
 clickers AS (SELECT DISTINCT notification_id, user_id FROM valid_clicks_doc),
@@ -125,3 +166,42 @@ LEFT JOIN listeners l ON l.artist_id = n.artist_id
 LEFT JOIN cohorts c ON c.user_id = l.user_id
 LEFT JOIN tops t ON t.cohort_id = c.cohort_id AND t.artist_id = n.artist_id
 GROUP BY n.artist_id"""
+
+PUSH_CONVERSION_SQL = f"""WITH {_RECEIVED},
+pushes AS (
+    SELECT DISTINCT notification_id, user_id, CAST(sent_at AS BIGINT) AS at
+    FROM valid_sends WHERE regexp_full_match(sent_at, '[0-9]{{1,18}}')),
+heard AS (
+    SELECT DISTINCT l.user_id, n.notification_id, CAST(l.played_at AS BIGINT) AS played
+    FROM play_log l JOIN doc_pairs p USING (song_id) JOIN notify_rows n USING (artist_id)
+    WHERE regexp_full_match(l.played_at, '[0-9]{{1,18}}')),
+found AS (
+    SELECT p.notification_id, p.user_id, p.at,
+           COALESCE(bool_or(h.played BETWEEN p.at AND p.at + 86399), false) AS after,
+           COALESCE(bool_or(h.played BETWEEN p.at - 86400 AND p.at - 1), false) AS before
+    FROM pushes p LEFT JOIN heard h USING (notification_id, user_id) GROUP BY ALL)
+SELECT notification_id, COUNT(*) AS pushes, COUNT(*) FILTER (WHERE after) AS played_after,
+       COUNT(*) FILTER (WHERE before) AS played_before,
+       CAST(COUNT(*) FILTER (WHERE after) AS DOUBLE) / COUNT(*) AS after_rate,
+       CAST(COUNT(*) FILTER (WHERE before) AS DOUBLE) / COUNT(*) AS before_rate
+FROM found GROUP BY notification_id"""
+
+PUSH_CHURN_SQL = f"""WITH {_RECEIVED},
+dated AS (SELECT user_id, song_id, play_date FROM valid_plays WHERE regexp_full_match(play_date, '[0-9]{{8}}')),
+early AS (SELECT DISTINCT user_id, song_id FROM dated WHERE play_date BETWEEN '20260302' AND '20260315'),
+pushes AS (
+    SELECT DISTINCT notification_id, user_id FROM valid_sends
+    WHERE regexp_full_match(sent_at, '[0-9]{{1,18}}')
+      AND TRY_CAST(sent_at AS BIGINT) BETWEEN 1772409600 AND 1773619199),
+known AS (SELECT DISTINCT e.user_id, n.notification_id
+          FROM early e JOIN doc_pairs p USING (song_id) JOIN notify_rows n USING (artist_id)),
+per_user AS (
+    SELECT u.user_id, COUNT(k.user_id) AS relevant_pushes,
+           COUNT(p.notification_id) - COUNT(k.user_id) AS irrelevant_pushes,
+           u.user_id IN (SELECT user_id FROM dated WHERE play_date BETWEEN '20260316' AND '20260329') AS stayed
+    FROM (SELECT DISTINCT user_id FROM early) u LEFT JOIN pushes p ON p.user_id = u.user_id
+    LEFT JOIN known k ON k.user_id = p.user_id AND k.notification_id = p.notification_id
+    GROUP BY u.user_id)
+SELECT relevant_pushes, irrelevant_pushes, COUNT(*) AS listeners, COUNT(*) FILTER (WHERE stayed) AS stayed,
+       CAST(COUNT(*) FILTER (WHERE stayed) AS DOUBLE) / COUNT(*) AS retention
+FROM per_user GROUP BY relevant_pushes, irrelevant_pushes"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortcast.operators.delivery import push_fatigue
+from cohortcast.operators.push_effects import push_conversion
 from cohortcast.plans import delivery as d
 from cohortcast.plans import jobs, models
 from tests.conftest import assert_matches_sql, data_dir
@@ -14,6 +15,8 @@ CASES = {
     "targeting_uplift": (d.targeting_uplift, d.TARGETING_UPLIFT_SQL),
     "push_fatigue": (d.push_fatigue, d.PUSH_FATIGUE_SQL),
     "artist_cohort_reach": (d.artist_cohort_reach, d.ARTIST_COHORT_REACH_SQL),
+    "push_conversion_job": (d.push_conversion_job, d.PUSH_CONVERSION_SQL),
+    "push_churn": (d.push_churn, d.PUSH_CHURN_SQL),
     "campaign_preflight": (jobs.campaign_preflight, jobs.CAMPAIGN_PREFLIGHT_SQL),
 }
 
@@ -35,6 +38,27 @@ def test_pushes_count_for_exactly_a_week(spark):
     assert rows == {(0, 2, 1, 0.5), (2, 1, 0, 0.0), (1, 1, 0, 0.0)}
 
 
+def test_plays_convert_within_exactly_a_day(spark):
+    # Made-up plays around one push at second 100,000, which lies in the second day.
+    at = 100_000
+    expected = {at - 86_401: (0, 0), at - 86_400: (0, 1), at - 1: (0, 1), at: (1, 0), at + 86_399: (1, 0),
+                at + 86_400: (0, 0)}
+    sends = [(f"n{t}", f"u{t}", str(at)) for t in expected]
+    plays = [(f"u{t}", str(t), "s", None) for t in expected] + [(f"u{at}", "later", "s", None)]
+    found = push_conversion(
+        spark.createDataFrame(sends, "notification_id string, user_id string, sent_at string"),
+        spark.createDataFrame([(n, "a") for n, _, _ in sends] * 2, "notification_id string, artist_id string"),
+        spark.createDataFrame(plays, "user_id string, played_at string, song_id string, play_date string"),
+        spark.createDataFrame([("s", "a"), ("s", "b")], "song_id string, artist_id string"))
+    assert {row.notification_id: (row.pushes, row.played_after, row.played_before) for row in found.collect()} == {
+        f"n{t}": (1, *hits) for t, hits in expected.items()}
+
+
+def test_conversion_job_stops_on_an_existing_folder(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        d.conversion_job(spark, "missing", "missing", "missing", "missing", str(tmp_path))
+
+
 def test_delivery_job_stops_on_an_existing_folder(spark, tmp_path):
     with pytest.raises(FileExistsError):
         d.delivery_job(spark, "missing", "missing", "missing", str(tmp_path))
