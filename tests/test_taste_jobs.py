@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortcast import recommend
 from cohortcast.operators.placement import listener_vectors
+from cohortcast.operators.ranking import song_ranks
 from cohortcast.operators.recommend import recommend_songs
 from cohortcast.operators.similarity import similar_artists
 from cohortcast.plans import taste
@@ -50,6 +51,60 @@ def test_no_omitted_song_scores_higher(spark, per_block, per_task):
         assert [(s, pytest.approx(-x)) for x, s in best] == got.get(user, [])
 
 
+@pytest.mark.parametrize("per_block, per_task", [(7, 5), (65_536, 20_000)])
+def test_ranks_equal_brute_force(spark, per_block, per_task):
+    random = np.random.default_rng(4)
+    # Whole numbers make many ties.
+    songs = {f"s{i:02d}": v for i, v in enumerate(random.integers(-2, 3, (40, 3)).astype(float))}
+    users = {f"u{i}": v for i, v in enumerate(random.integers(-2, 3, (20, 3)).astype(float))}
+    played = {(u, s) for u in users for s in songs if random.random() < 0.2 and u != "u1"}
+    asked = [(u, s) for u in [*users, "stranger"] for s in [*songs, "unknown"] if u == "u0" or random.random() < 0.2]
+    found = song_ranks(
+        spark.createDataFrame(asked + asked[:9], "user_id string, song_id string"),
+        spark.createDataFrame([(u, v.tolist()) for u, v in users.items()], VECTORS.format("user_id")),
+        spark.createDataFrame([(s, v.tolist()) for s, v in songs.items()], VECTORS.format("song_id")),
+        spark.createDataFrame([(u, s, 1) for u, s in played], PLAYS), per_block, per_task)
+    expected = set()
+    for user, vector in users.items():
+        order = sorted((s for s in songs if (user, s) not in played), key=lambda s: (-vector @ songs[s], s))
+        expected |= {(user, s, i + 1, len(order)) for i, s in enumerate(order) if (user, s) in asked}
+    rows = [tuple(row) for row in found.collect()]
+    assert set(rows) == expected and len(rows) == len(expected)
+
+
+def test_taste_evaluation_follows_from_the_written_vectors(spark):
+    plays, out = read_table_inputs(spark, data_dir("sf0.001")).plays, f"{scratch()}/out"
+    found = {row.model: row for row in taste.evaluate_taste_model(
+        plays, out, taste.TRAINING_DAYS, taste.REFRESH_DAYS).collect()}
+    assert set(found) == {"explicit", "implicit", "popularity"}
+    heard = {tuple(row) for row in taste.played_between(taste.pl.valid_plays(plays), taste.TRAINING_DAYS)
+             .select("user_id", "song_id").distinct().collect()}
+    later = {tuple(row) for row in taste.played_between(taste.pl.valid_plays(plays), taste.REFRESH_DAYS)
+             .select("user_id", "song_id").distinct().collect()}
+    for model in ("explicit", "implicit"):
+        users = {r.user_id: np.array(r.features) for r in spark.read.parquet(f"{out}/{model}/user_vectors").collect()}
+        songs = {r.song_id: np.array(r.features) for r in spark.read.parquet(f"{out}/{model}/song_vectors").collect()}
+        shares, top = [], 0
+        for user, song in later - heard:
+            if user in users and song in songs:
+                own = users[user] @ songs[song]
+                others = [users[user] @ v for s, v in songs.items() if (user, s) not in heard]
+                rank = 1 + sum(x > own + 1e-12 for x in others)
+                shares.append(rank / len(others))
+                top += rank <= 10
+        assert found[model].test_pairs == len(shares) > 0
+        assert found[model].top_ten == pytest.approx(top / len(shares), abs=0.002)
+        assert found[model].mean_rank == pytest.approx(np.mean(shares), abs=1e-4)
+    with pytest.raises(FileExistsError):
+        taste.evaluate_taste_model(plays, out, taste.TRAINING_DAYS, taste.REFRESH_DAYS)
+
+
+def test_taste_evaluation_without_later_plays(spark):
+    plays = read_table_inputs(spark, data_dir("sf0.001")).plays.limit(0)
+    rows = taste.evaluate_taste_model(plays, f"{scratch()}/out", taste.TRAINING_DAYS, taste.REFRESH_DAYS).collect()
+    assert sorted(map(tuple, rows)) == [(m, 0, None, None) for m in ("explicit", "implicit", "popularity")]
+
+
 def test_recommendations_from_the_command_line(spark):
     folder = scratch()
     out = f"{folder}/out"
