@@ -294,6 +294,9 @@ def rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOG_DIR = "_log"
 NULL_BATCH = "__null__"
+COUNTS_SCHEMA = "user_id string, song_id string, play_count bigint"
+#: Parts that a new store deals its users into.
+STORE_BUCKETS = 64
 
 
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
@@ -302,42 +305,61 @@ def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
 
-def store_state(spark: SparkSession, table_dir: str) -> tuple[int, list[str]]:
-    """The latest committed version of a stored table and its applied batches."""
+def _last_commit(spark: SparkSession, table_dir: str) -> dict:
+    """The store's latest commit record: its ``version``, the ``applied`` batches,
+    the number of ``buckets`` and the version that wrote each bucket (``parts``)."""
     versions = _committed_versions(spark, table_dir)
     if not versions:
-        return 0, []
-    text = fs.read_text(spark, f"{table_dir}/{LOG_DIR}/{versions[-1]}.json")
-    return versions[-1], json.loads(text)["applied"]
+        return {"version": 0, "applied": [], "buckets": None, "parts": {}}
+    return json.loads(fs.read_text(spark, f"{table_dir}/{LOG_DIR}/{versions[-1]}.json"))
+
+
+def store_state(spark: SparkSession, table_dir: str) -> tuple[int, list[str]]:
+    """The latest committed version of a stored table and its applied batches."""
+    commit = _last_commit(spark, table_dir)
+    return commit["version"], commit["applied"]
+
+
+def _read_buckets(spark: SparkSession, table_dir: str, parts: dict[str, int]) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return spark.read.schema(COUNTS_SCHEMA).parquet(
+        *(f"{table_dir}/v={version}/bucket={bucket}" for bucket, version in parts.items()))
 
 
 def read_store(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored play counts at their latest committed version."""
-    version, _ = store_state(spark, table_dir)
-    if version == 0:
-        return spark.createDataFrame([], "user_id string, song_id string, play_count bigint")
-    return spark.read.parquet(f"{table_dir}/v={version}")
+    return _read_buckets(spark, table_dir, _last_commit(spark, table_dir)["parts"])
 
 
 def merge_batches(spark: SparkSession, table_dir: str, batches: list[str],
-                  counts: DataFrame) -> bool:
+                  counts: DataFrame, buckets: int = STORE_BUCKETS) -> bool:
     """Upsert ``(user_id, song_id, play_count)`` rows of new ``batches`` into
     the store: counts add to existing keys, new keys are inserted.  Returns
     False (and changes nothing) when one of the batches was already applied.
 
-    The merged table is written as a new version, then a commit record naming
-    every applied batch is written; readers only see committed versions, so a
-    merge stopped half way leaves the table as it was.
+    Users are dealt into ``buckets``, a number that the first merge fixes.  A
+    merge reads and rewrites only the buckets of users in the new batches.  They
+    are written as a new version, then a commit record naming every applied
+    batch and every bucket's version is written; readers only see committed
+    versions, so a merge stopped half way leaves the table as it was.
     """
-    version, applied = store_state(spark, table_dir)
-    if not batches or set(batches) & set(applied):
+    last = _last_commit(spark, table_dir)
+    if not batches or set(batches) & set(last["applied"]):
         return False
-    merged = (read_store(spark, table_dir)
+    buckets, version = last["buckets"] or buckets, last["version"] + 1
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int").alias("bucket")
+    # At most one number per bucket.
+    touched = [str(row["bucket"]) for row in counts.select(bucket).distinct().collect()]
+    merged = (_read_buckets(spark, table_dir, {b: v for b, v in last["parts"].items() if b in touched})
               .unionByName(counts.select("user_id", "song_id", "play_count"))
               .groupBy("user_id", "song_id").agg(F.sum("play_count").alias("play_count")))
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={version + 1}")
-    fs.write_text(spark, f"{table_dir}/{LOG_DIR}/{version + 1}.json",
-                  json.dumps({"version": version + 1, "applied": applied + batches}))
+    # Rebalancing gives a bucket one file, or several if it is large.
+    (merged.select("*", bucket).hint("rebalance", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/v={version}"))
+    fs.write_text(spark, f"{table_dir}/{LOG_DIR}/{version}.json", json.dumps(
+        {"version": version, "applied": last["applied"] + batches, "buckets": buckets,
+         "parts": last["parts"] | {b: version for b in touched}}))
     return True
 
 

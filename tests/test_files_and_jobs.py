@@ -142,11 +142,31 @@ def test_merge_is_idempotent_and_order_free(spark):
     store = os.path.join(scratch(), "store")
     staged, days = jobs.staged_batches(plays, os.path.join(scratch(), "staging"))
     for day in reversed(days):
-        assert jobs.merge_batches(spark, store, [day], staged.where(staged.batch == day))
+        assert jobs.merge_batches(spark, store, [day], staged.where(staged.batch == day), buckets=4)
     assert not jobs.merge_batches(spark, store, days[:1], staged.where(staged.batch == days[0]))
     assert sorted(tuple(r) for r in jobs.read_store(spark, store).collect()) == expected
 
 
+def test_a_small_batch_leaves_other_users_files_alone(spark):
+    def counts(*rows):
+        return spark.createDataFrame(rows, jobs.COUNTS_SCHEMA)
+
+    store = os.path.join(scratch(), "store")
+    first = [(f"u{i}", f"s{i % 3}", 1) for i in range(200)]
+    assert jobs.merge_batches(spark, store, ["day 1"], counts(*first), buckets=16)
+    before = set(jobs.read_store(spark, store).inputFiles())
+    # The number of buckets is the store's own from the first merge on.
+    assert jobs.merge_batches(spark, store, ["day 2"], counts(("u7", "s1", 4), ("u7", "new", 2)), buckets=5)
+    after = set(jobs.read_store(spark, store).inputFiles())
+    assert len(before) == len(after) == 16 and len(before & after) == 15
+    expected = {(u, s): n for u, s, n in first} | {("u7", "s1"): 5, ("u7", "new"): 2}
+    assert {(r.user_id, r.song_id): r.play_count for r in jobs.read_store(spark, store).collect()} == expected
+    # A merge without a play is recorded, too.
+    assert jobs.merge_batches(spark, store, ["day 3"], counts())
+    assert jobs.store_state(spark, store) == (3, ["day 1", "day 2", "day 3"])
+    assert set(jobs.read_store(spark, store).inputFiles()) == after
+
+
 def test_quarantine_splits_the_input_bag(spark):
     plays = readers.read_play_log(
         spark, readers.table_path(data_dir("odd"), "play_log"), "parquet")
