@@ -12,10 +12,17 @@ the counts are totals over the whole stream rather than per time window.
 * aggregations run in update mode, so a batch holds the new totals of the keys
   it touched; ``latest_totals`` reads back the newest total of every key;
 * deduplication runs in append mode, so a batch holds only first sightings.
+
+Every ``COMPACT_EVERY`` micro-batches the sink is compacted: what it holds up to
+then is written to ``<sink>/compacted=<id>``.  Readers take the newest compaction
+that is completely written and the micro-batches after it, so a stop at any point
+of a compaction changes nothing.  Older folders stay until they are cleaned up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -29,7 +36,11 @@ from cohortcast.sources import fs
 from cohortcast.sources.readers import (CLICK_SCHEMA, PLAY_SCHEMA, read_inputs,
                                         read_notification_artists, table_path)
 
-BATCH = "batch"
+BATCH, COMPACTED = "batch", "compacted"
+COMPACT_EVERY = 100
+PLAY_COUNTS = "user_id string, song_id string, play_count bigint"
+CLICK_COUNTS = "notification_id string, user_id string, clicks bigint"
+CLICKERS = "notification_id string, user_id string"
 
 
 def read_stream(spark: SparkSession, location: str, schema: StructType, fmt: str = "parquet",
@@ -50,13 +61,48 @@ def only(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def _complete(spark: SparkSession, sink_dir: str, kind: str, after: int = -1) -> list[int]:
+    """Numbers above ``after`` of the completely written ``<kind>=<number>`` folders."""
+    names = (name.removeprefix(f"{kind}=") for name in fs.list_names(spark, sink_dir) if name.startswith(f"{kind}="))
+    return [n for n in sorted(map(int, names)) if n > after and fs.committed(spark, f"{sink_dir}/{kind}={n}")]
+
+
+def written_rows(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
+    """The sink's rows with ``batch``: those of the newest compaction, under its
+    number, and those of every micro-batch after it."""
+    compacted = max(_complete(spark, sink_dir, COMPACTED), default=-1)
+    later = _complete(spark, sink_dir, BATCH, after=compacted)
+    rows = spark.createDataFrame([], f"{schema}, {BATCH} int")
+    if compacted >= 0:
+        rows = (spark.read.schema(schema).parquet(f"{sink_dir}/{COMPACTED}={compacted}")
+                .withColumn(BATCH, F.lit(compacted)))
+    if later:
+        rows = rows.unionByName(spark.read.schema(f"{schema}, {BATCH} int").option("basePath", sink_dir)
+                                .parquet(*(f"{sink_dir}/{BATCH}={n}" for n in later)))
+    return rows
+
+
+def compact(spark: SparkSession, sink_dir: str, read: Callable[[SparkSession, str], DataFrame]) -> None:
+    """Write what ``read`` returns of the sink as one table that stands for all
+    micro-batches so far.  Without a new micro-batch nothing is written."""
+    compacted = max(_complete(spark, sink_dir, COMPACTED), default=-1)
+    later = _complete(spark, sink_dir, BATCH, after=compacted)
+    if later:
+        read(spark, sink_dir).write.mode("overwrite").parquet(f"{sink_dir}/{COMPACTED}={later[-1]}")
+
+
 def start_to_sink(stream: DataFrame, sink_dir: str, checkpoint_dir: str, output_mode: str,
-                  processing_time: str | None = None) -> StreamingQuery:
+                  processing_time: str | None = None,
+                  read: Callable[[SparkSession, str], DataFrame] | None = None,
+                  compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the query, writing micro-batch ``i`` to ``<sink>/batch=i``
     (replaced if replayed).  With ``processing_time`` (e.g. ``"1 minute"``) it
-    keeps running; without, it drains what is available and stops."""
+    keeps running; without, it drains what is available and stops.  ``read``
+    returns the sink's rows; with it the sink is compacted regularly."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH}={batch_id}")
+        if read and (batch_id + 1) % compact_every == 0:
+            compact(stream.sparkSession, sink_dir, read)
 
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -65,41 +111,38 @@ def start_to_sink(stream: DataFrame, sink_dir: str, checkpoint_dir: str, output_
     return writer.trigger(availableNow=True).start()
 
 
-def run_to_sink(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
-                output_mode: str) -> None:
+def run_to_sink(stream: DataFrame, sink_dir: str, checkpoint_dir: str, output_mode: str,
+                read: Callable[[SparkSession, str], DataFrame] | None = None,
+                compact_every: int = COMPACT_EVERY) -> None:
     """Process everything available, then stop."""
-    start_to_sink(stream, sink_dir, checkpoint_dir, output_mode).awaitTermination()
+    start_to_sink(stream, sink_dir, checkpoint_dir, output_mode, read=read,
+                  compact_every=compact_every).awaitTermination()
 
 
 def latest_totals(spark: SparkSession, sink_dir: str, keys: list[str], value: str,
                   schema: str) -> DataFrame:
     """The newest ``value`` of every key across all written micro-batches."""
-    if not fs.exists(spark, sink_dir):
-        return spark.createDataFrame([], schema)
-    written = spark.read.parquet(sink_dir)
-    return written.groupBy(*keys).agg(F.max_by(value, BATCH).alias(value))
+    return written_rows(spark, sink_dir, schema).groupBy(*keys).agg(F.max_by(value, BATCH).alias(value))
 
 
 def appended_rows(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     """Every row appended by the written micro-batches."""
-    if not fs.exists(spark, sink_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(sink_dir).drop(BATCH)
+    return written_rows(spark, sink_dir, schema).drop(BATCH)
 
 
 # ------------------------------------------------------------- play counts
 
-def stream_play_counts(plays: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
+def stream_play_counts(plays: DataFrame, sink_dir: str, checkpoint_dir: str,
+                       compact_every: int = COMPACT_EVERY) -> None:
     """Maintain ``(user_id, song_id, play_count)`` totals over a play stream."""
     counts = pl.valid_plays(plays).groupBy("user_id", "song_id").agg(
         F.count(F.lit(1)).alias("play_count"))
-    run_to_sink(counts, sink_dir, checkpoint_dir, "update")
+    run_to_sink(counts, sink_dir, checkpoint_dir, "update", read_play_counts, compact_every)
 
 
 def read_play_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The current ``(user_id, song_id, play_count)`` totals of the sink."""
-    return latest_totals(spark, sink_dir, ["user_id", "song_id"], "play_count",
-                         "user_id string, song_id string, play_count bigint")
+    return latest_totals(spark, sink_dir, ["user_id", "song_id"], "play_count", PLAY_COUNTS)
 
 
 def play_counts_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,14 +166,17 @@ def stream_click_counts(clicks: DataFrame, notification_artists: DataFrame,
     valid = ev.valid_clicks_documented(clicks, notification_artists)
     per_user = valid.groupBy("notification_id", "user_id").agg(
         F.count(F.lit(1)).alias("clicks"))
-    run_to_sink(per_user, sink_dir, checkpoint_dir, "update")
+    run_to_sink(per_user, sink_dir, checkpoint_dir, "update", read_user_clicks)
+
+
+def read_user_clicks(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """``(notification_id, user_id, clicks)``: the current totals of the sink."""
+    return latest_totals(spark, sink_dir, ["notification_id", "user_id"], "clicks", CLICK_COUNTS)
 
 
 def read_click_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """``(notification_id, clicks, clickers)`` from the written totals."""
-    per_user = latest_totals(spark, sink_dir, ["notification_id", "user_id"], "clicks",
-                             "notification_id string, user_id string, clicks bigint")
-    return per_user.groupBy("notification_id").agg(
+    return read_user_clicks(spark, sink_dir).groupBy("notification_id").agg(
         F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("clickers"))
 
 
@@ -163,13 +209,17 @@ def stream_clickers(clicks: DataFrame, campaign: Campaign, sink_dir: str,
                .join(reach, ["notification_id", "cohort_id"], "left_semi")
                .select("notification_id", "user_id")
                .dropDuplicates(["notification_id", "user_id"]))
-    run_to_sink(matched, sink_dir, checkpoint_dir, "append")
+    run_to_sink(matched, sink_dir, checkpoint_dir, "append", read_clickers)
+
+
+def read_clickers(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """``(notification_id, user_id)``: the recorded clickers."""
+    return appended_rows(spark, sink_dir, CLICKERS)
 
 
 def read_live_ctr(spark: SparkSession, campaign: Campaign, sink_dir: str) -> DataFrame:
     """``(notification_id, sent, clicked, ctr)`` from the recorded clickers."""
-    clickers = appended_rows(spark, sink_dir, "notification_id string, user_id string")
-    clicked = clickers.groupBy("notification_id").agg(F.count(F.lit(1)).alias("clicked"))
+    clicked = read_clickers(spark, sink_dir).groupBy("notification_id").agg(F.count(F.lit(1)).alias("clicked"))
     sizes = campaign.cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("members"))
     sent = (campaign.reach.join(sizes, "cohort_id").groupBy("notification_id")
             .agg(F.sum("members").alias("sent")))

@@ -53,3 +53,38 @@ def test_click_counts_and_live_ctr_match_batch(spark):
     assert counts == {"n1": (5, 4), "n2": (3, 1), "n6": (1, 1)}
     live = sorted(tuple(r) for r in sc.read_live_ctr(spark, campaign, f"{work}/ctr_sink").collect())
     assert live == sorted(tuple(r) for r in campaign.ctr_documented.collect())
+
+
+def test_totals_survive_a_stop_within_a_compaction(spark):
+    work = tempfile.mkdtemp(prefix="cohortcast-stream-")
+    source, sink = os.path.join(work, "in"), f"{work}/sink"
+
+    def totals():
+        return sorted(tuple(r) for r in sc.read_play_counts(spark, sink).collect())
+
+    def expected(rows):
+        return sorted(tuple(r) for r in pl.play_counts(spark.createDataFrame(rows, PLAY_SCHEMA)).collect())
+
+    seen = []
+    for day, rows in enumerate((fixtures.PLAYS[:7], fixtures.PLAYS[7:], fixtures.PLAYS[:3], fixtures.PLAYS[2:9])):
+        arrive(spark, rows, PLAY_SCHEMA, source, f"day{day}")
+        seen += rows
+        sc.stream_play_counts(sc.read_stream(spark, source + "/*", PLAY_SCHEMA), sink, f"{work}/ck", compact_every=2)
+        assert totals() == expected(seen)
+    assert {"compacted=1", "compacted=3"} <= set(os.listdir(sink))
+    # Only the newest compaction is read.
+    assert all("compacted=3" in name for name in sc.written_rows(spark, sink, sc.PLAY_COUNTS).inputFiles())
+    # A compaction that stopped before its end has no success marker.
+    os.rename(f"{sink}/compacted=3/_SUCCESS", f"{work}/marker")
+    assert totals() == expected(seen)
+    sc.compact(spark, sink, sc.read_play_counts)
+    assert os.path.exists(f"{sink}/compacted=3/_SUCCESS") and totals() == expected(seen)
+
+
+def test_compacted_clickers_are_not_repeated(spark):
+    work = tempfile.mkdtemp(prefix="cohortcast-stream-")
+    for batch, user in enumerate("ab"):
+        spark.createDataFrame([("n", user)], sc.CLICKERS).write.parquet(f"{work}/batch={batch}")
+        sc.compact(spark, work, sc.read_clickers)
+    assert sorted(tuple(r) for r in sc.read_clickers(spark, work).collect()) == [("n", "a"), ("n", "b")]
+    assert sc.read_clickers(spark, f"{work}/missing").count() == 0
