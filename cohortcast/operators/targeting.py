@@ -18,10 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.operators.cohorts import per_cohort, top_by
+from cohortcast.operators.cohorts import cohort_sizes, per_cohort, top_by
 from cohortcast.operators.songs import pair_weights
 
-AUDIENCE_SALT = 32
+#: Members of a cohort that are joined to its notifications in one group.
+MEMBERS_PER_PART = 1_000_000
 
 
 def cohort_artist_affinity(counts: DataFrame, cohorts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -109,22 +110,23 @@ def notification_reach(notification_artists: DataFrame, tops: DataFrame) -> Data
 
 
 def notification_audience(reach: DataFrame, cohorts: DataFrame,
-                          salt: int = AUDIENCE_SALT) -> DataFrame:
+                          members_per_part: int = MEMBERS_PER_PART) -> DataFrame:
     """``(notification_id, user_id, cohort_id, artist_id)``: one row per user a
     notification reaches.
 
     Cohort ids are few and a cohort can hold a large share of all users, so
-    joining on the cohort alone would give a handful of huge tasks.  Each
-    cohort's members are spread over ``salt`` buckets by a hash of the user,
-    and each reach row is repeated once per bucket, so the expansion runs on
-    cohorts x ``salt`` evenly sized keys.
+    joining on the cohort alone would give a handful of huge tasks.  A cohort's
+    members are therefore dealt, by a hash of the user, into as many parts as its
+    size asks for, and its reach rows are repeated once per part.
     """
-    members = cohorts.select(
-        "user_id", "cohort_id",
-        F.pmod(F.xxhash64("user_id"), F.lit(salt)).cast("int").alias("__salt"))
-    salted = reach.select("notification_id", "cohort_id", "artist_id",
-                          F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("__salt"))
-    return (members.join(salted, ["cohort_id", "__salt"])
+    parts = cohort_sizes(cohorts).select(
+        "cohort_id", F.ceil(F.col("members") / members_per_part).cast("int").alias("__parts"))
+    members = cohorts.join(parts, "cohort_id").select(
+        "user_id", "cohort_id", F.pmod(F.xxhash64("user_id"), F.col("__parts")).cast("int").alias("__part"))
+    repeated = reach.join(parts, "cohort_id").select(
+        "notification_id", "cohort_id", "artist_id",
+        F.explode(F.sequence(F.lit(0), F.col("__parts") - 1)).alias("__part"))
+    return (members.join(repeated, ["cohort_id", "__part"])
             .select("notification_id", "user_id", "cohort_id", "artist_id"))
 
 

@@ -17,14 +17,13 @@ import json
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cohortcast.operators import factors as fx
-from cohortcast.operators.evaluation import mean_top_ctr, valid_clicks
+from cohortcast.operators.evaluation import mean_top_ctr, valid_notification_ids
 from cohortcast.operators import plays as pl
-from cohortcast.operators.targeting import complete_notification_artists
 from cohortcast.plans import reports
 from cohortcast.plans.campaign import Campaign
 from cohortcast.plans.models import learn_cohorts, write_cohort_table
@@ -118,18 +117,22 @@ def require_free_outputs(spark: SparkSession, out_dir: str) -> None:
 def preflight(inputs: CampaignInputs) -> DataFrame:
     """``(input_table, total_rows, usable_rows, ready)``: one row per input of the
     campaign job; an input without a usable row is not ready."""
+    def present(*columns: str) -> Column:
+        return reduce(Column.__and__, (F.col(c).isNotNull() for c in columns))
+
     names = inputs.notification_artists
+    known = valid_notification_ids(names).withColumn("known", F.lit(True))
+    # Total and usable rows are counted in one pass over each input.
     usable = {
-        "play_log": (inputs.plays, pl.valid_plays(inputs.plays)),
-        "song_meta_lines": (inputs.song_lines, inputs.song_lines.where(
-            F.exists(F.slice(F.split("line", ","), 2, 1 << 30), lambda x: x != ""))),
-        "notify_artists": (names, complete_notification_artists(names)),
-        "notify_clicks": (inputs.clicks, valid_clicks(inputs.clicks, names)),
+        "play_log": (inputs.plays, present("user_id", "song_id")),
+        "song_meta_lines": (inputs.song_lines,
+                            F.exists(F.slice(F.split("line", ","), 2, 1 << 30), lambda x: x != "")),
+        "notify_artists": (names, present("notification_id", "artist_id")),
+        "notify_clicks": (inputs.clicks.join(known, "notification_id", "left"),
+                          present("known", "user_id", "click_date")),
     }
-    rows = [table.agg(F.count(F.lit(1)).alias("total_rows"))
-            .join(good.agg(F.count(F.lit(1)).alias("usable_rows")))  # one row each
-            .select(F.lit(name).alias("input_table"), "total_rows", "usable_rows",
-                    (F.col("usable_rows") > 0).alias("ready"))
+    rows = [table.agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(good).alias("usable_rows"))
+            .select(F.lit(name).alias("input_table"), "*", (F.col("usable_rows") > 0).alias("ready"))
             for name, (table, good) in usable.items()]
     return reduce(DataFrame.unionByName, rows)
 

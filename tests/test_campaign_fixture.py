@@ -117,7 +117,7 @@ def test_routes_audience_and_unrouted(campaign):
     assert rows(campaign.routes, "notification_id", "cohort_id") == sorted(
         [("n1", 0), ("n2", 2), ("n2", None), ("n3", None), ("n4", 3), ("n6", 0), ("n6", 2)],
         key=_order)
-    audience = tg.notification_audience(campaign.reach, campaign.cohorts, salt=4)
+    audience = tg.notification_audience(campaign.reach, campaign.cohorts, members_per_part=1)
     assert audience.count() == 11
     assert audience.select("notification_id", "user_id").distinct().count() == 11
     unrouted = tg.unrouted_notification_artists(
