@@ -61,17 +61,23 @@ def only(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _complete(spark: SparkSession, sink_dir: str, kind: str, after: int = -1) -> list[int]:
-    """Numbers above ``after`` of the completely written ``<kind>=<number>`` folders."""
-    names = (name.removeprefix(f"{kind}=") for name in fs.list_names(spark, sink_dir) if name.startswith(f"{kind}="))
-    return [n for n in sorted(map(int, names)) if n > after and fs.committed(spark, f"{sink_dir}/{kind}={n}")]
+def _numbers(spark: SparkSession, sink_dir: str, kind: str) -> list[int]:
+    """Numbers of the sink's ``<kind>=<number>`` folders, in order."""
+    names = fs.list_names(spark, sink_dir)
+    return sorted(int(name.removeprefix(f"{kind}=")) for name in names if name.startswith(f"{kind}="))
+
+
+def _parts(spark: SparkSession, sink_dir: str) -> tuple[int, list[int]]:
+    """The newest completely written compaction (-1 if none) and the micro-batches after it."""
+    compacted = next((n for n in reversed(_numbers(spark, sink_dir, COMPACTED))
+                      if fs.committed(spark, f"{sink_dir}/{COMPACTED}={n}")), -1)
+    return compacted, [n for n in _numbers(spark, sink_dir, BATCH) if n > compacted]
 
 
 def written_rows(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     """The sink's rows with ``batch``: those of the newest compaction, under its
     number, and those of every micro-batch after it."""
-    compacted = max(_complete(spark, sink_dir, COMPACTED), default=-1)
-    later = _complete(spark, sink_dir, BATCH, after=compacted)
+    compacted, later = _parts(spark, sink_dir)
     rows = spark.createDataFrame([], f"{schema}, {BATCH} int")
     if compacted >= 0:
         rows = (spark.read.schema(schema).parquet(f"{sink_dir}/{COMPACTED}={compacted}")
@@ -84,9 +90,9 @@ def written_rows(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
 
 def compact(spark: SparkSession, sink_dir: str, read: Callable[[SparkSession, str], DataFrame]) -> None:
     """Write what ``read`` returns of the sink as one table that stands for all
-    micro-batches so far.  Without a new micro-batch nothing is written."""
-    compacted = max(_complete(spark, sink_dir, COMPACTED), default=-1)
-    later = _complete(spark, sink_dir, BATCH, after=compacted)
+    micro-batches so far.  Without a new micro-batch nothing is written.  A running
+    stream compacts its own sink; call this only while it is stopped."""
+    _, later = _parts(spark, sink_dir)
     if later:
         read(spark, sink_dir).write.mode("overwrite").parquet(f"{sink_dir}/{COMPACTED}={later[-1]}")
 
