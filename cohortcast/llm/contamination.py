@@ -11,13 +11,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WINDOW = 13
+#: Benchmark texts of this size make search tables of some hundred MB.
+MAX_BYTES = 4 << 20
 _STRETCHES = "array<struct<start:long,stop:long>>"
 #: Bytes that are no part of a word become spaces, A to Z become lower case.
 _PLAIN = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else b + 32 if 65 <= b <= 90 else 32
@@ -83,40 +87,43 @@ def search_text(searches: list[PatternSearch], text: str | None
     return len(words), hits, set().union(*(items for *_, items in found)) - {None}
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, max_items: int = 200_000) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     """``docs`` with ``n_words``, ``hits`` (stretches of words inside any
     occurrence of a pattern) and ``items`` (their ids as strings, sorted).
 
-    ``benchmark`` has ``item_id`` and ``text``.  Its patterns go to every task,
-    so at most ``max_items`` items at a time: a larger benchmark is searched in
-    parts, each against all documents, and the parts' hits are joined.  Null
-    texts have no words; an item without an id hits but is not listed; items of
-    one id are one item.
+    ``benchmark`` has ``item_id`` and ``text``.  Its patterns go to every
+    worker, so about ``max_bytes`` of its texts at a time: a larger benchmark is
+    searched in parts, each against all documents, and what further parts find
+    is joined to the texts.  Null texts have no words; an item without an id
+    hits but is not listed; items of one id are one item.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
-    parts = max(1, -(-items.count() // max_items))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, -(-size // max_bytes))
+    dealt = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    found = _searched(docs, items.filter(dealt == 0).collect())
     if parts == 1:
-        return _searched(docs, items.collect())
-    found = [_searched(docs.select("text").distinct(), items.filter(
-        F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect())
-        for part in range(parts)]
-    key, together = [F.sha2("text", 256).alias("digest"), F.length("text").alias("length")], found[0]
-    for part in found[1:]:
-        together = together.union(part)
-    by_text = (together.select(*key, "n_words", "hits", "items").groupBy("digest", "length").agg(
-        F.first("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
-    joined = docs.select("*", *key).join(by_text, ["digest", "length"], "left")
-    return joined.select(*docs.columns, F.coalesce("n_words", F.lit(0)).alias("n_words"),
-                         _merged(F.coalesce("hits", F.array().cast(_STRETCHES))).alias("hits"),
-                         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-
-
-def contamination(docs: DataFrame, benchmark: DataFrame, max_items: int = 200_000) -> DataFrame:
+        return found
+    key = [F.sha2("text", 256).alias("digest"), F.length("text").alias("length")]
+    # Of further parts only the texts with a hit are kept, once each.
+    further = reduce(DataFrame.union, (
+        _searched(docs.select("text"), items.filter(dealt == part).collect()).filter(F.size("hits") > 0)
+        .select(*key, F.struct("hits", "items").alias("found")).dropDuplicates(["digest", "length"])
+        for part in range(1, parts)))
+    by_text = further.groupBy("digest", "length").agg(F.collect_list("found").alias("found"))
+    joined = (found.select(F.struct(*found.columns).alias("row"), *key)
+              .join(by_text, ["digest", "length"], "left"))
+    none = F.coalesce("found", F.array().cast(f"array<struct<hits:{_STRETCHES},items:array<string>>>"))
+    hits = F.array_sort(F.concat("row.hits", F.flatten(none["hits"])))
+    names = F.array_sort(F.array_distinct(F.concat("row.items", F.flatten(none["items"]))))
+    return joined.select(*(F.col("row")[c].alias(c) for c in docs.columns), "row.n_words",
+                         _merged(hits).alias("hits"), names.alias("items"))
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     """``(doc_id, n_words, n_hit, n_items, items_sha256, contaminated)`` per
     document; contaminated are those with at least 5% of their words hit."""
-    hits = benchmark_hits(docs.select("doc_id", "text"), benchmark, max_items)
+    hits = benchmark_hits(docs.select("doc_id", "text"), benchmark, max_bytes)
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda a, x: a + x["stop"] - x["start"])
     return hits.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
@@ -134,12 +141,18 @@ def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                          for i, c in enumerate(docs.columns)))
 
 
+@lru_cache(maxsize=1)
+def _shared_searches(items: Broadcast) -> list[PatternSearch]:
+    """The tables for broadcast items, built once for all tasks of a worker process."""
+    return build_searches(items.value)
+
+
 def _searched(docs: DataFrame, items: list) -> DataFrame:
     patterns = docs.sparkSession.sparkContext.broadcast([tuple(item) for item in items])
     names = docs.columns
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches = build_searches(patterns.value)
+        searches = _shared_searches(patterns)
         for batch in batches:
             found = [search_text(searches, text.as_py()) for text in batch.column("text")]
             n_words, hits, items = zip(*found) if found else ((), (), ())

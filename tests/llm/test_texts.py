@@ -3,6 +3,7 @@ All texts here are made up for the tests."""
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import defaultdict
@@ -125,8 +126,8 @@ def test_licence_notices(spark):
     assert found == {(1, 1, "MIT"), (2, 0, "MIT"), (4, 0, "GPL-2.0"), (6, 0, "ISC")}
 
 
-@pytest.mark.parametrize("max_items", [1000, 7])
-def test_contamination_equals_brute_force(spark, max_items):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 150])
+def test_contamination_equals_brute_force(spark, max_bytes):
     pick = random.Random(3)
 
     def text(n):
@@ -135,9 +136,10 @@ def test_contamination_equals_brute_force(spark, max_items):
     items = [(k, text(pick.choice([1, 5, 13, 16]) if k else 6)) for k in range(1, 20)] + [(30, None), (None, "a b")]
     items = [(k, t) for k, t in items if t is None or len(t.split()) > 4 or k is None]
     rows = [(i, text(pick.randrange(80)), None) for i in range(60)] + [(98, None, None), (99, "A B", None)]
-    out = {r.doc_id: r for r in contamination.benchmark_hits(
-        documents(spark, rows).select("doc_id", "text"),
-        spark.createDataFrame(items, "item_id long, text string"), max_items).collect()}
+    docs = documents(spark, rows).select("doc_id", "text")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    out = {r.doc_id: r for r in contamination.benchmark_hits(docs, benchmark, max_bytes).collect()}
+    judged = {r.doc_id: r for r in contamination.contamination(docs, benchmark, max_bytes).collect()}
     for i, document, _ in rows:
         words, hit, found = contamination.plain_words(document), set(), set()
         for item, pattern in items:
@@ -150,6 +152,16 @@ def test_contamination_equals_brute_force(spark, max_items):
                         found |= {str(item)} - {"None"}
         r = out[i]
         assert (r.n_words, sum(h.stop - h.start for h in r.hits), set(r["items"])) == (len(words), len(hit), found)
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        assert tuple(judged[i]) == (i, len(words), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(words))
+
+
+def test_contamination_of_empty_tables(spark):
+    docs = documents(spark, [(1, "some words", None)])
+    items = spark.createDataFrame([(1, "some words")], "item_id long, text string")
+    assert contamination.contamination(docs.limit(0), items).count() == 0
+    alone = contamination.contamination(docs, items.limit(0)).first()
+    assert (alone.n_words, alone.n_hit, alone.n_items, alone.contaminated) == (2, 0, 0, False)
 
 
 def test_contaminated_documents_go_and_columns_stay(spark):
