@@ -111,6 +111,11 @@ def shared_encoder(tokenizer: str) -> Encoder:
     return Encoder(tokenizer)
 
 
+def arrow_uri(folder: str) -> str:
+    """A folder's address as Arrow names it: ``s3a`` and ``s3n`` are Hadoop's names for S3."""
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                       file_bytes: int = 32 << 20) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) into token files under ``folder``.
@@ -128,7 +133,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        target, root = fs.FileSystem.from_uri(folder)
+        target, root = fs.FileSystem.from_uri(arrow_uri(folder))
         path = f"{root}/ids-{task.partitionId():06d}-{task.taskAttemptId()}.pfor"
         encoder, doc_ids, lengths, starts = shared_encoder(tokenizer), [], [], []
         end, rest = np.array([end_id], "<u4").tobytes(), b""
@@ -188,7 +193,7 @@ def token_documents(files: DataFrame, folder: str) -> DataFrame:
     """``(doc_id, start, n_tokens, ids_crc32)`` per document, read back from the
     files that :func:`write_token_files` listed."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, _ = fs.FileSystem.from_uri(folder)
+        source, _ = fs.FileSystem.from_uri(arrow_uri(folder))
         for batch in batches:
             for path, first in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
                 with source.open_input_file(path) as file:
