@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.llm.hot_keys import join_fact
 from cohortcast.session import materialize
 
 
@@ -37,8 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Every edge with ``least``, the smallest of ``a`` and its neighbours."""
-    least = edges.groupBy(F.col("a").alias("of")).agg(F.least(F.min("b"), F.min("a")).alias("least"))
-    return edges.join(least, F.col("a") == F.col("of")).select("a", "b", "least")
+    least = edges.groupBy("a").agg(F.least(F.min("b"), F.min("a")).alias("least"))
+    return join_fact(edges, least, "a", by="b").select("a", "b", "least")
 
 
 def _stored(edges: DataFrame) -> DataFrame:

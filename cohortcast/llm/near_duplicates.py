@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm import shingles
 from cohortcast.llm.components import connected_components
+from cohortcast.llm.hot_keys import join_fact
 from cohortcast.llm.text import whole_rows
 from cohortcast.session import materialize
 
@@ -52,9 +53,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
     copies = (sampled.filter("doc_id IS NOT NULL AND digest IS NOT NULL")
               .groupBy("digest").agg(F.min("doc_id").alias("first_id")))
     classes = _classes_of_texts(docs, sampled, copies, idf, similarity)
-    return (sampled.select("doc_id", "digest").join(copies, "digest", "left")
-            .join(classes, F.col("first_id") == F.col("node"), "left")
-            .select("doc_id", F.coalesce("component", "first_id", "doc_id").alias("class_id")))
+    found = (copies.join(classes, F.col("first_id") == F.col("node"), "left")
+             .select("digest", F.coalesce("component", "first_id").alias("found")))
+    return (join_fact(sampled.select("doc_id", "digest"), found, "digest", by="doc_id", how="left")
+            .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id")).alias("class_id")))
 
 
 def keep_one_per_class(docs: DataFrame, **options: float) -> DataFrame:
@@ -123,8 +125,8 @@ def _classes_of_texts(docs: DataFrame, sampled: DataFrame, copies: DataFrame,
     members = _shared_buckets(sampled.select("doc_id", F.explode("keys").alias("key")))
     texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                         .dropDuplicates(["doc_id"]), "bucket-texts")
-    members = members.join(_centres(members), "key")
-    pairs = members.filter("doc_id <> anchor").select("doc_id", "anchor").distinct()
+    members = materialize(join_fact(members, _centres(members), "key", by="doc_id"), "centres")
+    pairs = members.filter("doc_id <> anchor").groupBy("doc_id", "anchor").agg(F.max("n").alias("n"))
     compared = materialize(_compared(pairs, texts, idf), "similarities")
     classes = materialize(connected_components(
         compared.filter(F.col("similarity") >= similarity)
@@ -140,7 +142,7 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     """The rows of ``members`` whose bucket has several texts, with ``n``, the
     bucket's size."""
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return materialize(members.join(shared, "key"), "buckets")
+    return materialize(join_fact(members, shared, "key", by="doc_id"), "buckets")
 
 
 def _centres(members: DataFrame) -> DataFrame:
@@ -161,8 +163,8 @@ def _open_members(members: DataFrame, compared: DataFrame, classes: DataFrame,
     """
     own = classes.select(F.col("node").alias("doc_id"), F.col("component").alias("own"))
     centre = classes.select(F.col("node").alias("anchor"), F.col("component").alias("centre"))
-    placed = (members.filter("n > 2").join(compared, ["doc_id", "anchor"], "left")
-              .join(own, "doc_id", "left").join(centre, "anchor", "left")
+    known = members.filter("n > 2").join(compared, ["doc_id", "anchor"], "left").join(own, "doc_id", "left")
+    placed = (join_fact(known, centre, "anchor", by="doc_id", how="left")
               .select("key", "doc_id", F.coalesce("own", "doc_id").alias("own"),
                       F.coalesce("centre", "anchor").alias("centre"),
                       (1 - F.coalesce("similarity", F.lit(1.0))).alias("distance"),
@@ -172,14 +174,14 @@ def _open_members(members: DataFrame, compared: DataFrame, classes: DataFrame,
                .agg(F.min("distance").alias("nearest")))
     # The centre itself was compared with all.  The margin is for rounding.
     reach = F.col("nearest") - (1 - similarity) - 1e-6
-    near = materialize(placed.join(nearest, "key").filter(
+    near = materialize(join_fact(placed, nearest, "key", by="doc_id").filter(
         F.col("outside") | (~F.col("is_centre") & (F.col("distance") >= reach)))
         .select("key", "doc_id", "own", "outside"), "open-members")
     counts = (near.groupBy("key").agg(
         F.count_if("outside").alias("n_outside"), F.count_if(~F.col("outside")).alias("n_inside"),
         F.min("own").alias("low"), F.max("own").alias("high"))
         .filter("low < high").drop("low", "high"))
-    return near.join(counts, "key")
+    return join_fact(near, counts, "key", by="doc_id")
 
 
 def _links_in_blocks(members: DataFrame, texts: DataFrame, idf: np.ndarray,
@@ -212,7 +214,11 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame, idf: np.ndarray,
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``(doc_id, anchor, similarity)`` of whole texts."""
+    """``(doc_id, anchor, similarity)`` of whole texts.
+
+    ``n`` is about how many others share the anchor; each ``BLOCK`` of them get a
+    copy of its text, so the comparisons of one anchor are spread over tasks.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = [t for pair in zip(_texts(batch.column("text")), _texts(batch.column("anchor_text")))
@@ -224,8 +230,10 @@ def _compared(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
                  pa.array(np.concatenate(found or [np.empty(0)]), pa.float64())],
                 ["doc_id", "anchor", "similarity"])
 
-    anchor_texts = texts.select(F.col("doc_id").alias("anchor"), F.col("text").alias("anchor_text"))
-    return (pairs.join(texts, "doc_id").join(anchor_texts, "anchor")
+    dealt = pairs.select("doc_id", "anchor", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK)).alias("part"))
+    anchor_texts = dealt.select("anchor", "part").distinct().join(
+        texts.select(F.col("doc_id").alias("anchor"), F.col("text").alias("anchor_text")), "anchor")
+    return (dealt.join(texts, "doc_id").join(anchor_texts, ["anchor", "part"])
             .mapInArrow(compare, "doc_id long, anchor long, similarity double"))
 
 

@@ -44,6 +44,7 @@ def test_near_duplicates_share_a_class(spark):
     docs = documents(spark, rows)
     classes = dict(near_duplicates.near_duplicate_classes(docs).filter("doc_id IS NOT NULL").collect())
     assert classes == {**dict.fromkeys([5, *range(10, 20)], 5), 6: 6, 7: 7, 8: 8, 9: 9, 50: 50, 51: 50}
+    assert near_duplicates.near_duplicate_classes(docs).filter("doc_id IS NULL").first().class_id is None
     kept = near_duplicates.keep_one_per_class(docs)
     assert kept.columns == docs.columns and kept.count() == 7
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
@@ -109,6 +110,11 @@ def test_token_files_equal_the_tokenizer(spark):
     assert token_files.token_table(docs.limit(0), tokenizer_file()).count() == 0
 
 
+def test_hadoop_addresses_of_buckets():
+    assert token_files.arrow_uri("s3a://bucket/s3a://x") == "s3://bucket/s3a://x"
+    assert token_files.arrow_uri("file:///tmp/s3a") == "file:///tmp/s3a"
+
+
 def test_archives_give_back_their_pages(spark):
     long = "é\r\n\r\n" * 300
     pages = [(1, "http://b.example/x", long), (2, "http://a.example/", long), (3, None, None),
