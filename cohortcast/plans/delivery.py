@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators import delivery as dl
 from cohortcast.operators import push_effects as fx
-from cohortcast.operators.cohorts import user_artist_plays
 from cohortcast.operators.evaluation import valid_clicks_documented
 from cohortcast.operators.songs import song_artist_pairs
 from cohortcast.plans import reports
@@ -70,7 +69,7 @@ def push_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_cohort_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each promoted artist's listeners in the cohorts targeted with it."""
     c = reports.campaign(spark, data_dir)
-    return dl.artist_cohort_reach(user_artist_plays(c.play_counts, c.pairs),
+    return dl.artist_cohort_reach(c.listening.where("plays > 0"),
                                   c.inputs.notification_artists, c.tops, c.cohorts)
 
 
