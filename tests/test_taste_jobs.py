@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cohortcast import recommend
 from cohortcast.operators.placement import listener_vectors
 from cohortcast.operators.ranking import song_ranks
-from cohortcast.operators.recommend import recommend_songs
+from cohortcast.operators import recommend as recommending
+from cohortcast.operators.recommend import USERS_PER_TASK, listener_tasks, recommend_songs
 from cohortcast.operators.similarity import similar_artists
 from cohortcast.plans import taste
 from cohortcast.plans.campaign import Campaign
@@ -72,6 +73,23 @@ def test_ranks_equal_brute_force(spark, per_block, per_task):
     assert set(rows) == expected and len(rows) == len(expected)
 
 
+def test_songs_are_copied_for_few_tasks():
+    assert listener_tasks(1_500_000, USERS_PER_TASK, 12) == 15
+    assert [listener_tasks(n, USERS_PER_TASK, 12) for n in (0, 5, 5000, 50_000)] == [0, 1, 5, 12]
+
+
+def test_blocks_that_nobody_opens_are_not_copied(spark, monkeypatch):
+    tasks = []
+    inner = recommending._best_in_blocks
+    monkeypatch.setattr(recommending, "_best_in_blocks", lambda *args: tasks.append(args[-1]) or inner(*args))
+    songs = [(f"s{i:02d}", [100.0 if i < 20 else 0.01]) for i in range(30)]
+    found = recommend_songs(spark.createDataFrame([("u", [1.0])], VECTORS.format("user_id")),
+                            spark.createDataFrame(songs, VECTORS.format("song_id")),
+                            spark.createDataFrame([("u", "s00", 1)], PLAYS), 10, 20, 5)
+    assert [row.song_id for row in found.orderBy("rank").collect()] == [f"s{i:02d}" for i in range(1, 11)]
+    assert tasks == [[1, 0], [0, 0]]
+
+
 def test_taste_evaluation_follows_from_the_written_vectors(spark):
     plays, out = read_table_inputs(spark, data_dir("sf0.001")).plays, f"{scratch()}/out"
     found = {row.model: row for row in taste.evaluate_taste_model(
