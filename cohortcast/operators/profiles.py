@@ -32,10 +32,11 @@ def approx_artist_listeners(plays: DataFrame, pairs: DataFrame, rsd: float = 0.0
     """``(artist_id, listeners_approx)``: a HyperLogLog++ estimate per artist.
 
     The (user, artist) matches are never deduplicated; each artist carries a
-    fixed-size sketch, merged across tasks, however many listeners it has.
+    fixed-size sketch, however many listeners it has.  Matches are dealt out by
+    artist first, so a task holds the sketches of its own artists only.
     """
     matched = plays.join(pairs.select("song_id", "artist_id").distinct(), "song_id")
-    return matched.groupBy("artist_id").agg(
+    return matched.repartition("artist_id").groupBy("artist_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("long").alias("listeners_approx"))
 
 

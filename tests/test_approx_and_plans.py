@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from cohortcast.plans import reports
+from cohortcast.plans import reports, taste
 from cohortcast.plans.campaign import Campaign
+from cohortcast.session import work_scope
 from cohortcast.sources.readers import read_table_inputs
 from tests.conftest import data_dir
 
@@ -57,3 +58,22 @@ def test_small_per_cohort_tables_are_broadcast(spark):
 def test_profile_aggregates_the_log_once(spark):
     plan = physical_plan(reports.user_listening_profile(spark, data_dir("sf0.001")))
     assert "play_log.parquet" not in plan
+
+
+@pytest.mark.parametrize("build", [reports.approx_song_listeners, reports.approx_artist_listeners])
+def test_sketches_are_made_after_dealing_out_the_plays(spark, build):
+    plan = physical_plan(build(spark, data_dir("sf0.001")))
+    assert plan.rindex("approx_count_distinct") < plan.index("Exchange")
+
+
+def test_pairs_of_artists_are_not_shuffled(spark):
+    assert "posexplode" not in physical_plan(taste.similar_artists(spark, data_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("build", [
+    reports.membership_report,
+])
+def test_plays_are_stored_once_by_user_and_artist(spark, build):
+    with work_scope() as created:
+        build(spark, data_dir("sf0.001"))
+    assert sum("/listening-" in path for path in created) == 1
