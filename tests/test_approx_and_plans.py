@@ -72,6 +72,7 @@ def test_pairs_of_artists_are_not_shuffled(spark):
 
 @pytest.mark.parametrize("build", [
     reports.membership_report,
+    reports.ctr_readings_compared,
 ])
 def test_plays_are_stored_once_by_user_and_artist(spark, build):
     with work_scope() as created:
