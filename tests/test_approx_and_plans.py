@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortcast.plans import reports, taste
+from cohortcast.plans import delivery, jobs, reports, taste
 from cohortcast.plans.campaign import Campaign
 from cohortcast.session import work_scope
 from cohortcast.sources.readers import read_table_inputs
@@ -73,6 +73,7 @@ def test_pairs_of_artists_are_not_shuffled(spark):
 @pytest.mark.parametrize("build", [
     reports.membership_report,
     reports.ctr_readings_compared,
+    delivery.artist_cohort_reach,
 ])
 def test_plays_are_stored_once_by_user_and_artist(spark, build):
     with work_scope() as created:
