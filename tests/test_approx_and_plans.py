@@ -76,6 +76,7 @@ def test_pairs_of_artists_are_not_shuffled(spark):
     delivery.artist_cohort_reach,
     jobs.choose_cohort_artists,
     jobs.write_membership_report,
+    reports.recipients_report,
 ])
 def test_plays_are_stored_once_by_user_and_artist(spark, build):
     with work_scope() as created:
