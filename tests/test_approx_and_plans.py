@@ -79,6 +79,7 @@ def test_pairs_of_artists_are_not_shuffled(spark):
     reports.recipients_report,
     delivery.targeting_uplift,
     reports.ctr_certainty,
+    jobs.write_recipient_folders,
 ])
 def test_plays_are_stored_once_by_user_and_artist(spark, build):
     with work_scope() as created:
