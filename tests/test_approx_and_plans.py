@@ -80,6 +80,7 @@ def test_pairs_of_artists_are_not_shuffled(spark):
     delivery.targeting_uplift,
     reports.ctr_certainty,
     jobs.write_recipient_folders,
+    reports.recipients_documented,
 ])
 def test_plays_are_stored_once_by_user_and_artist(spark, build):
     with work_scope() as created:
