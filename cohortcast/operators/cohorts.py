@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators.indexing import dense_index
 from cohortcast.operators.songs import pair_weights
-from cohortcast.session import materialize
+from cohortcast.session import materialize, shuffle_partitions
 
 DEFAULT_COHORTS = 240
 
@@ -49,8 +49,8 @@ def listening(counts: DataFrame, pairs: DataFrame, compat_pairs: DataFrame) -> D
     both readings of the metadata.  Songs without a pair count 0 for a null
     artist, so users who played nothing else are not lost.
 
-    Rows are dealt out in ranges of users: what is summed by user later finds a
-    user's rows in one place, and a user with very many has several.
+    Rows are dealt out by user, for storing in buckets: what is joined or summed by
+    user later finds a user's rows in one place.
     """
     def marked(rows: DataFrame, documented: int) -> DataFrame:
         return rows.select("song_id", "artist_id", F.lit(documented).alias("weight"),
@@ -64,10 +64,9 @@ def listening(counts: DataFrame, pairs: DataFrame, compat_pairs: DataFrame) -> D
 
     return (counts.join(weights, "song_id", "left")
             .select("user_id", "artist_id", plays("weight").alias("plays"), plays("compat_weight").alias("compat_plays"))
-            .repartitionByRange("user_id", "artist_id")
+            .repartition(shuffle_partitions(counts.sparkSession), "user_id")
             .groupBy("user_id", "artist_id")
-            .agg(F.sum("plays").alias("plays"), F.sum("compat_plays").alias("compat_plays"))
-            .sortWithinPartitions("user_id", "artist_id"))
+            .agg(F.sum("plays").alias("plays"), F.sum("compat_plays").alias("compat_plays")))
 
 
 def favourite_artists(heard: DataFrame) -> DataFrame:

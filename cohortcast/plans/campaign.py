@@ -18,7 +18,7 @@ from cohortcast.operators import evaluation as ev
 from cohortcast.operators import plays as pl
 from cohortcast.operators import songs as sg
 from cohortcast.operators import targeting as tg
-from cohortcast.session import materialize
+from cohortcast.session import materialize, materialize_by
 from cohortcast.sources.readers import CampaignInputs
 
 
@@ -66,7 +66,8 @@ class Campaign:
         if counts is None:
             # Dealt out by song: the plays are counted where their song's artists are joined.
             counts = pl.play_counts(self.plays.repartition("song_id"))
-        return materialize(coh.listening(counts, self.pairs, self.compat_pairs), "listening")
+        return materialize_by(coh.listening(counts, self.pairs, self.compat_pairs),
+                              ["user_id", "artist_id"], "listening")
 
     @cached_property
     def pairs(self) -> DataFrame:

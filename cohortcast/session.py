@@ -124,3 +124,26 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize_by(df: DataFrame, keys: list[str], name: str = "table") -> DataFrame:
+    """:func:`materialize` in buckets of the first of ``keys``, sorted by all of them.
+
+    Later joins and sums by that column read the buckets where they lie, so the
+    table is not shuffled again.  ``df`` should come from
+    ``repartition(shuffle_partitions(spark), keys[0])``, which gives every bucket one file.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    # Only tables of the catalog keep their buckets; the entry is not needed once it is read.
+    table = f"cohortcast_{uuid.uuid4().hex}"
+    (df.write.bucketBy(shuffle_partitions(spark), keys[0]).sortBy(*keys)
+     .option("compression", "zstd").option("path", path).saveAsTable(table, format="parquet"))
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of parts that the session's shuffles have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cohortcast.plans import delivery, jobs, reports, taste
 from cohortcast.plans.campaign import Campaign
 from cohortcast.session import work_scope
+from cohortcast.sources import fs
 from cohortcast.sources.readers import read_table_inputs
 from tests.conftest import data_dir
 
@@ -85,4 +88,13 @@ def test_pairs_of_artists_are_not_shuffled(spark):
 def test_plays_are_stored_once_by_user_and_artist(spark, build):
     with work_scope() as created:
         build(spark, data_dir("sf0.001"))
-    assert sum("/listening-" in path for path in created) == 1
+    stored = [path for path in created if "/listening-" in path]
+    assert len(stored) == 1
+    files = [name for name in fs.list_names(spark, stored[0]) if name.startswith("part-")]
+    assert files and all(re.search(r"_[0-9]{5}\.c", name) for name in files), "not in buckets of users"
+
+
+def test_stored_plays_are_not_shuffled_again_for_their_users(spark):
+    c = Campaign(read_table_inputs(spark, data_dir("sf0.001")))
+    assert "Exchange" not in physical_plan(c.listening.groupBy("user_id").count())
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("cohortcast_")]
