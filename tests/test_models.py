@@ -171,3 +171,17 @@ def test_implicit_factors_rank_played_songs_above_unplayed(spark):
         if scores[mask].mean() > scores[~mask].mean():
             better += 1
     assert eligible and better / len(eligible) >= 0.8
+
+
+def test_vectors_of_large_logs_go_to_few_blocks():
+    assert [fx.als_blocks(n, 12) for n in (1_000_000, 10_000_000, 100_000_000, 360_000_000)] == [12, 3, 3, 6]
+
+
+def test_stored_counts_are_joined_by_user_where_they_lie(spark):
+    log = spark.createDataFrame([("u", "1", "s", "20260302"), ("u", "2", "s", "20260302"), (None, "3", "s", "20260302"),
+                                 ("v", "4", "t", None)], PLAY_SCHEMA)
+    counts = pl.play_counts_by_user(log)
+    assert sorted(map(tuple, counts.collect())) == [("u", "s", 2), ("v", "t", 1)]
+    sums = pl.user_song_counts(counts)
+    assert "Exchange" not in sums._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, sums.collect())) == [("u", 2, 1), ("v", 1, 1)]
