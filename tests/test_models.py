@@ -185,3 +185,10 @@ def test_stored_counts_are_joined_by_user_where_they_lie(spark):
     sums = pl.user_song_counts(counts)
     assert "Exchange" not in sums._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, sums.collect())) == [("u", 2, 1), ("v", 1, 1)]
+
+
+def test_both_feedbacks_are_learned_from_one_table_of_ratings(spark, monkeypatch):
+    made, inner = [], ix.rating_triples
+    monkeypatch.setattr(ix, "rating_triples", lambda *tables: made.append(1) or inner(*tables))
+    assert models.cohort_model_agreement(spark, data_dir("sf0.001")).first()["users"] > 0
+    assert len(made) == 1
